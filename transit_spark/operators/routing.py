@@ -314,3 +314,35 @@ def stop_betweenness(answers: DataFrame, nodes: DataFrame) -> DataFrame:
         .join(nodes.select("stop_id", "stop_name"), "stop_id", "left")
         .select(F.col("rank").cast("int").alias("rank"), "stop_id", "stop_name", "journeys")
     )
+
+
+def weakly_connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+    """Label every node with the least node id of its component, ignoring direction.
+
+    Min-label propagation: each round a node takes the least label among itself
+    and its neighbours; only nodes whose label changed are propagated further.
+    All edges count, NULL weights included.
+    """
+    und = edges.select(F.col("from_stop_id").alias("a"), F.col("to_stop_id").alias("b")).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull()
+    )
+    links = und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint(eager=True)
+    labels = nodes.select(F.col("stop_id").alias("node")).distinct().select(
+        "node", F.col("node").alias("label"), F.lit(True).alias("fresh")
+    ).checkpoint(eager=True)
+    for _ in range(max_rounds):
+        frontier = labels.where("fresh").select(F.col("node").alias("a"), "label")
+        offers = frontier.join(links, "a").select(F.col("b").alias("node"), F.col("label").alias("offer"))
+        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
+        merged = labels.join(best, "node", "left").select(
+            "node",
+            F.when(F.col("offer") < F.col("label"), F.col("offer")).otherwise(F.col("label")).alias("label"),
+            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("fresh"),
+        )
+        labels = merged.checkpoint(eager=True)
+        if labels.where("fresh").isEmpty():
+            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+            return labels.join(sizes, "label").select(
+                F.col("node").alias("stop_id"), F.col("label").alias("component"), "component_size"
+            )
+    raise SearchLimitReached(f"component labels did not settle within {max_rounds} rounds")

@@ -162,3 +162,8 @@ def reachable_within_minutes(spark: SparkSession, folder: str) -> DataFrame:
     origins = _requests(spark, folder).select("origin").distinct()
     known = origins.join(nodes.select(F.col("stop_id").alias("origin")), "origin", "left_semi")
     return rt.reachable_within(edges, known)
+
+
+def network_components(spark: SparkSession, folder: str) -> DataFrame:
+    nodes, edges = stored_network(spark, folder)
+    return rt.weakly_connected_components(nodes, edges)
