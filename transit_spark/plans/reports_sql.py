@@ -29,7 +29,7 @@ WHERE stop_id IS NOT NULL AND stop_id NOT IN (SELECT stop_id FROM stops)
 GROUP BY source, stop_id"""
 
 DUPLICATE_STOP_IDS_SQL = """
-SELECT stop_id, count(*) AS lines, arg_max(stop_name, source_row) AS kept_name,
+SELECT stop_id, count(*) AS lines, arg_max_null(stop_name, source_row) AS kept_name,
        list(stop_name ORDER BY source_row) AS names,
        count(DISTINCT (stop_lat, stop_lon)) > 1 AS moved
 FROM stops GROUP BY stop_id HAVING count(*) >= 2"""
@@ -79,10 +79,10 @@ GROUP BY c.stop_id, t.service_id"""
 
 _TRIP_SUMMARIES = """
 SELECT trip_id, count(*) AS calls,
-       arg_min(stop_id, stop_sequence) AS first_stop_id, arg_max(stop_id, stop_sequence) AS last_stop_id,
-       arg_min(departure_time_sec, stop_sequence) AS first_departure_sec,
-       arg_max(arrival_time_sec, stop_sequence) AS last_arrival_sec,
-       arg_max(arrival_time_sec, stop_sequence) - arg_min(departure_time_sec, stop_sequence) AS run_sec
+       arg_min_null(stop_id, stop_sequence) AS first_stop_id, arg_max_null(stop_id, stop_sequence) AS last_stop_id,
+       arg_min_null(departure_time_sec, stop_sequence) AS first_departure_sec,
+       arg_max_null(arrival_time_sec, stop_sequence) AS last_arrival_sec,
+       arg_max_null(arrival_time_sec, stop_sequence) - arg_min_null(departure_time_sec, stop_sequence) AS run_sec
 FROM cur GROUP BY trip_id"""
 
 TRIP_SUMMARIES_SQL = f"WITH {CURRENT_CTE} {_TRIP_SUMMARIES}"

@@ -67,8 +67,8 @@ travel AS (
   FROM segments WHERE from_stop_id IS NOT NULL AND to_stop_id IS NOT NULL
   GROUP BY from_stop_id, to_stop_id),
 snodes AS (
-  SELECT stop_id, arg_max(stop_name, source_row) AS stop_name, arg_max(stop_lat, source_row) AS stop_lat,
-         arg_max(stop_lon, source_row) AS stop_lon, count(*) AS lines
+  SELECT stop_id, arg_max_null(stop_name, source_row) AS stop_name, arg_max_null(stop_lat, source_row) AS stop_lat,
+         arg_max_null(stop_lon, source_row) AS stop_lon, count(*) AS lines
   FROM stops GROUP BY stop_id),
 gnodes AS (
   SELECT i.stop_id, s.stop_name, s.stop_lat, s.stop_lon, s.stop_id IS NOT NULL AS in_stops
