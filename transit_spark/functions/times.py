@@ -8,12 +8,9 @@ as whole seconds (``LongType``), never as timestamps.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An optionally signed run of ASCII digits, after surrounding white space is removed.
-_INTEGER_PART = r"^[+-]?[0-9]+$"
-
-
-def _part(parts: Column, i: int) -> Column:
-    return F.regexp_replace(F.get(parts, i), r"^\s+|\s+$", "")
+# Three colon-separated parts, each an optionally signed run of ASCII digits with
+# optional surrounding white space; anything after a third colon is ignored.
+_HMS = r"(?s)^\s*[+-]?[0-9]+\s*:\s*[+-]?[0-9]+\s*:\s*[+-]?[0-9]+\s*(:.*)?$"
 
 
 def service_time_seconds(text: Column) -> Column:
@@ -23,23 +20,13 @@ def service_time_seconds(text: Column) -> Column:
     first three parts, trimmed of white space, must be an optionally signed
     integer.  The value is ``h*3600 + m*60 + s`` with no range check; parts after
     the third are ignored.  Anything else (``08:05``, ``bad``, ``''``) is NULL.
+    One regular-expression test validates the text; the parts are then cast
+    (the cast trims white space itself).
     """
-    parts = F.split(text, ":", -1)
-    h, m, s = (_part(parts, i) for i in range(3))
-    valid = (
-        (F.size(parts) >= 3)
-        & h.rlike(_INTEGER_PART)
-        & m.rlike(_INTEGER_PART)
-        & s.rlike(_INTEGER_PART)
-    )
-    total = F.try_add(
-        F.try_add(
-            F.try_multiply(h.try_cast("bigint"), F.lit(3600)),
-            F.try_multiply(m.try_cast("bigint"), F.lit(60)),
-        ),
-        s.try_cast("bigint"),
-    )
-    return F.when(valid, total).cast("bigint")
+    parts = F.split(text, ":", 4)
+    h, m, s = (F.get(parts, i).try_cast("bigint") for i in range(3))
+    total = F.try_add(F.try_add(F.try_multiply(h, F.lit(3600)), F.try_multiply(m, F.lit(60))), s)
+    return F.when(text.rlike(_HMS), total).cast("bigint")
 
 
 def minutes_one_decimal(seconds: Column) -> Column:

@@ -53,6 +53,12 @@ def _edge_side(edges: DataFrame, broadcast_edges: int) -> DataFrame:
     return F.broadcast(e) if n <= broadcast_edges else e
 
 
+def _log_rounds(n: int) -> None:
+    import logging
+
+    logging.getLogger(__name__).info("shortest-path search settled after %d rounds", n)
+
+
 def _relax(origins: DataFrame, edges: DataFrame, with_paths: bool, max_rounds: int) -> DataFrame:
     seed_cols = [
         F.col("origin"),
@@ -65,7 +71,7 @@ def _relax(origins: DataFrame, edges: DataFrame, with_paths: bool, max_rounds: i
     label_fields = ["cost", "hops"] + (["path"] if with_paths else [])
 
     labels = origins.select(*seed_cols).withColumn("fresh", F.lit(True)).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    for r in range(1, max_rounds + 1):
         frontier = labels.where("fresh")
         ext = [
             F.col("origin"),
@@ -84,8 +90,10 @@ def _relax(origins: DataFrame, edges: DataFrame, with_paths: bool, max_rounds: i
             .agg(best.alias("b"))
             .select("origin", "node", *[F.col("b").getField(c).alias(c) for c in label_fields + ["fresh"]])
         )
+        # Cut lineage every round in the shared checkpoint folder.
         labels = merged.checkpoint(eager=True)
         if labels.where("fresh").isEmpty():
+            _log_rounds(r)
             return labels.drop("fresh")
     raise SearchLimitReached(f"shortest-path search did not settle within {max_rounds} rounds")
 

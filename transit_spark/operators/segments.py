@@ -60,7 +60,7 @@ def next_stop(timed: DataFrame) -> DataFrame:
 def next_stop_calls(stop_times: DataFrame) -> DataFrame:
     """Every call with the next call of its trip; NULLs for a trip's last call."""
     timed = timed_stop_times(
-        stop_times.select("trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time")
+        by_trip(stop_times.select("trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time"))
     )
     return next_stop(timed).select(
         "trip_id",
@@ -101,10 +101,20 @@ def trip_segments_from_timed(timed: DataFrame, trips: DataFrame) -> DataFrame:
     return attach_trip_attributes(call_pairs(timed.select(*cols)), trips)
 
 
+def by_trip(stop_times: DataFrame) -> DataFrame:
+    """Hash-partition calls by trip_id.
+
+    This is the exchange the call-order window needs anyway; doing it before
+    the time texts are parsed spreads the parsing over all shuffle partitions
+    instead of leaving it to however many tasks the scan happens to have.
+    """
+    return stop_times.repartition("trip_id")
+
+
 def trip_segments(stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """The nine-column segment fact table from raw stop_times and trips."""
     cols = ["trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time"]
-    return trip_segments_from_timed(timed_stop_times(stop_times.select(*cols)), trips)
+    return trip_segments_from_timed(timed_stop_times(by_trip(stop_times.select(*cols))), trips)
 
 
 def preview_segments(segments: DataFrame, n: int = 5) -> DataFrame:

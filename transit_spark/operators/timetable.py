@@ -23,8 +23,11 @@ def latest_calls(stop_times: DataFrame) -> DataFrame:
     """One row per (trip_id, stop_sequence): its winning version, columns unchanged."""
     rest = [c for c in stop_times.columns if c not in CALL_KEY and c not in VERSION_ORDER]
     ranked = F.struct(*[F.col(c) for c in VERSION_ORDER + rest])
+    # Partitioning by trip_id alone satisfies this grouping and every later
+    # per-trip window or aggregate, so the current timetable costs one exchange.
     return (
-        stop_times.groupBy(*CALL_KEY)
+        stop_times.repartition("trip_id")
+        .groupBy(*CALL_KEY)
         .agg(F.max(ranked).alias("v"))
         .select(*CALL_KEY, *[F.col("v").getField(c).alias(c) for c in VERSION_ORDER + rest])
         .select(*stop_times.columns)
