@@ -77,6 +77,12 @@ def stored_network(spark: SparkSession, folder: str, target: str | None = None)
     return write_table(nodes, f"{target}/nodes"), write_table(edges, f"{target}/edges")
 
 
+def network_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Nodes and edges materialised once for a job (checkpointed, so later jobs never share files)."""
+    nodes, edges, _ = network(spark, folder)
+    return nodes.checkpoint(eager=True), edges.checkpoint(eager=True)
+
+
 def build_stop_network(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Store the node and edge tables and return the edges."""
     _, edges = stored_network(spark, folder, target)
@@ -84,7 +90,7 @@ def build_stop_network(spark: SparkSession, folder: str, target: str | None = No
 
 
 def graph_stats(spark: SparkSession, folder: str) -> DataFrame:
-    nodes, edges = stored_network(spark, folder)
+    nodes, edges = network_snapshot(spark, folder)
     return net.graph_stats(nodes, edges)
 
 
@@ -111,7 +117,7 @@ def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _checked(spark: SparkSession, folder: str):
-    nodes, edges = stored_network(spark, folder)
+    nodes, edges = network_snapshot(spark, folder)
     return rt.validate_requests(_requests(spark, folder), nodes), nodes, edges
 
 
@@ -148,22 +154,22 @@ def stop_betweenness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hops_from_hub(spark: SparkSession, folder: str, hub: str = HUB_STOP) -> DataFrame:
-    _, edges = stored_network(spark, folder)
+    _, edges = network_snapshot(spark, folder)
     return rt.hops_from(edges, hub)
 
 
 def hub_travel_times(spark: SparkSession, folder: str, hub: str = HUB_STOP) -> DataFrame:
-    _, edges = stored_network(spark, folder)
+    _, edges = network_snapshot(spark, folder)
     return rt.hub_travel_times(edges, hub)
 
 
 def reachable_within_minutes(spark: SparkSession, folder: str) -> DataFrame:
-    nodes, edges = stored_network(spark, folder)
+    nodes, edges = network_snapshot(spark, folder)
     origins = _requests(spark, folder).select("origin").distinct()
     known = origins.join(nodes.select(F.col("stop_id").alias("origin")), "origin", "left_semi")
     return rt.reachable_within(edges, known)
 
 
 def network_components(spark: SparkSession, folder: str) -> DataFrame:
-    nodes, edges = stored_network(spark, folder)
+    nodes, edges = network_snapshot(spark, folder)
     return rt.weakly_connected_components(nodes, edges)
