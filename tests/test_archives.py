@@ -19,7 +19,7 @@ def _zip(members):
 def _archives(spark):
     # Made-up feed members for the test: BOM, CRLF, quoted commas and quotes, missing tokens.
     good = _zip({
-        "stops.txt": "﻿stop_id,stop_name,start_date\r\n007,\"Main, \"\"North\"\"\",20260105\r\nA,NA,20260230\r\nB, ,\r\n",
+        "stops.txt": "\ufeffstop_id,stop_name,start_date\r\n007,\"Main, \"\"North\"\"\",20260105\r\nA,NA,20260230\r\nB, ,\r\n",
         "trips.txt": "trip_id,route_id\nT1,R1\n",
         "shapes.TXT": "x\n1\n",
         "README.md": "hello",
@@ -76,3 +76,13 @@ def test_archive_summary_and_copies(spark):
     assert (g.status, g.members, g.txt_members, g.empty_members, g.stops_rows, g.trips_rows, g.stop_times_rows) == ("ok", 7, 5, 1, 3, 1, None)
     assert g.copy_of == "p/copy.zip" and got["p/copy.zip"].copy_of == "p/good.zip"
     assert got["p/bad.zip"].status == "bad_archive" and got["p/bad.zip"].copy_of is None
+
+
+def test_unpacked_csv_reader(spark, scratch):
+    from transit_spark.sources.tables import read_gtfs_csv
+
+    # A made-up stops.txt with a byte-order mark, CRLF line ends, quoted commas and missing tokens.
+    with open(f"{scratch}/stops.txt", "wb") as f:
+        f.write("\ufeffstop_id,stop_name,stop_lat,location_type\r\n007,\"Main, \"\"North\"\"\",47.5,1\r\nA,NA,x,\r\n".encode())
+    rows = read_gtfs_csv(spark, f"{scratch}/stops.txt").orderBy("stop_id").collect()
+    assert [tuple(r) for r in rows] == [("007", 'Main, "North"', 47.5, 1), ("A", None, None, None)]

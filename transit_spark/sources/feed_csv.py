@@ -41,7 +41,7 @@ def safe_member_name(name: str) -> bool:
 
 def decode(data: bytes) -> str:
     text = data.decode("utf-8", errors="replace")
-    return text[1:] if text.startswith("﻿") else text
+    return text[1:] if text.startswith("\ufeff") else text
 
 
 def parse_rows(data: bytes):

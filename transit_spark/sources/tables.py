@@ -41,3 +41,65 @@ def _exists(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(jpath)
+
+
+# Columns of the GTFS tables that hold numbers; every other column stays text so
+# ids such as ``007`` keep their leading zeros.
+NUMERIC_COLUMNS = {
+    "stop_lat": "double",
+    "stop_lon": "double",
+    "location_type": "int",
+    "wheelchair_boarding": "int",
+    "route_type": "int",
+    "route_sort_order": "int",
+    "direction_id": "int",
+    "wheelchair_accessible": "int",
+    "stop_sequence": "int",
+    "pickup_type": "int",
+    "drop_off_type": "int",
+    "timepoint": "int",
+    "shape_dist_traveled": "double",
+    "transfer_type": "int",
+    "min_transfer_time": "bigint",
+    "monday": "int",
+    "tuesday": "int",
+    "wednesday": "int",
+    "thursday": "int",
+    "friday": "int",
+    "saturday": "int",
+    "sunday": "int",
+    "exception_type": "int",
+}
+
+
+def read_gtfs_csv(spark: SparkSession, path: str, typed: bool = True) -> DataFrame:
+    """Read one unpacked GTFS text file (or folder of them) as a DataFrame.
+
+    Fields are read as text by header (quoted fields may hold commas, doubled
+    quotes and line ends); a byte-order mark is dropped from the first column
+    name; the missing-value tokens of the archive reader become NULL.  With
+    ``typed``, known numeric columns are cast with ``try_cast`` (bad values
+    become NULL instead of failing the job).
+    """
+    from pyspark.sql import functions as F
+
+    from transit_spark.sources.feed_csv import MISSING_TOKENS
+
+    df = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    renamed = {c: c.lstrip("\ufeff") for c in df.columns if c.startswith("\ufeff")}
+    if renamed:
+        df = df.withColumnsRenamed(renamed)
+    tokens = sorted(MISSING_TOKENS - {""})
+    cleaned = {c: F.when(F.col(f"`{c}`").isin(tokens) | (F.col(f"`{c}`") == ""), F.lit(None)).otherwise(F.col(f"`{c}`")) for c in df.columns}
+    df = df.withColumns(cleaned)
+    if typed:
+        df = df.withColumns({c: F.col(f"`{c}`").try_cast(t) for c, t in NUMERIC_COLUMNS.items() if c in df.columns})
+    return df
