@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_spark.functions.times import minutes_one_decimal
+from transit_spark.operators.lineage import checkpointed
 
 # Upper bound of relaxation rounds before a search is declared unfinished.
 DEFAULT_MAX_ROUNDS = 2000
@@ -48,7 +49,7 @@ def usable_edges(edges: DataFrame) -> DataFrame:
 
 
 def _edge_side(edges: DataFrame, broadcast_edges: int) -> DataFrame:
-    e = edges.checkpoint(eager=True)
+    e = checkpointed(edges)
     n = e.count()
     return F.broadcast(e) if n <= broadcast_edges else e
 
@@ -70,7 +71,7 @@ def _relax(origins: DataFrame, edges: DataFrame, with_paths: bool, max_rounds: i
         seed_cols.append(F.array(F.col("origin")).alias("path"))
     label_fields = ["cost", "hops"] + (["path"] if with_paths else [])
 
-    labels = origins.select(*seed_cols).withColumn("fresh", F.lit(True)).checkpoint(eager=True)
+    labels = checkpointed(origins.select(*seed_cols).withColumn("fresh", F.lit(True)))
     for r in range(1, max_rounds + 1):
         frontier = labels.where("fresh")
         ext = [
@@ -91,7 +92,7 @@ def _relax(origins: DataFrame, edges: DataFrame, with_paths: bool, max_rounds: i
             .select("origin", "node", *[F.col("b").getField(c).alias(c) for c in label_fields + ["fresh"]])
         )
         # Cut lineage every round in the shared checkpoint folder.
-        labels = merged.checkpoint(eager=True)
+        labels = checkpointed(merged)
         if labels.where("fresh").isEmpty():
             _log_rounds(r)
             return labels.drop("fresh")
@@ -112,7 +113,7 @@ def shortest_path_labels(
     ``origin``.  Returns (origin, node, cost, hops[, path]).
     """
     e = _edge_side(usable_edges(edges), broadcast_edges)
-    o = origins.select("origin").where(F.col("origin").isNotNull()).distinct().checkpoint(eager=True)
+    o = checkpointed(origins.select("origin").where(F.col("origin").isNotNull()).distinct())
     n = o.count()
     batches = max(1, math.ceil(n / origins_per_batch))
     if batches == 1:
@@ -334,10 +335,10 @@ def weakly_connected_components(nodes: DataFrame, edges: DataFrame, max_rounds:
     und = edges.select(F.col("from_stop_id").alias("a"), F.col("to_stop_id").alias("b")).where(
         F.col("a").isNotNull() & F.col("b").isNotNull()
     )
-    links = und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col("stop_id").alias("node")).distinct().select(
+    links = checkpointed(und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = checkpointed(nodes.select(F.col("stop_id").alias("node")).distinct().select(
         "node", F.col("node").alias("label"), F.lit(True).alias("fresh")
-    ).checkpoint(eager=True)
+    ))
     for _ in range(max_rounds):
         frontier = labels.where("fresh").select(F.col("node").alias("a"), "label")
         offers = frontier.join(links, "a").select(F.col("b").alias("node"), F.col("label").alias("offer"))
@@ -347,7 +348,7 @@ def weakly_connected_components(nodes: DataFrame, edges: DataFrame, max_rounds:
             F.when(F.col("offer") < F.col("label"), F.col("offer")).otherwise(F.col("label")).alias("label"),
             F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("fresh"),
         )
-        labels = merged.checkpoint(eager=True)
+        labels = checkpointed(merged)
         if labels.where("fresh").isEmpty():
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
             return labels.join(sizes, "label").select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from transit_spark.operators import network as net
 from transit_spark.operators import routing as rt
 from transit_spark.operators import segments as seg
+from transit_spark.operators.lineage import checkpointed
 from transit_spark.operators.timetable import current_segments
 from transit_spark.plans.storage import feed_key, store_path, write_table
 from transit_spark.sources.tables import read_table, read_tables
@@ -80,7 +81,7 @@ def stored_network(spark: SparkSession, folder: str, target: str | None = None)
 def network_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Nodes and edges materialised once for a job (checkpointed, so later jobs never share files)."""
     nodes, edges, _ = network(spark, folder)
-    return nodes.checkpoint(eager=True), edges.checkpoint(eager=True)
+    return checkpointed(nodes), checkpointed(edges)
 
 
 def build_stop_network(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transit_spark.functions.dates import iso_date_text
+from transit_spark.operators.lineage import checkpointed
 from transit_spark.sources.feed_csv import (
     BAD_ARCHIVE,
     cell_value,
@@ -216,14 +217,14 @@ def export_clean_csv(archives: DataFrame, target: str) -> DataFrame:
         .mode("overwrite")
         .text(staging)
     )
-    report = header_lines.select(
+    report = checkpointed(header_lines.select(
         "archive",
         "member",
         F.concat(archive_folder(F.col("archive")), F.lit("/"), cleaned_file_name(F.col("member"))).alias("file_name"),
         "rows",
         F.size("_c").alias("columns"),
         F.sha2(F.concat_ws("\u0000", "archive", "member"), 256).alias("_key"),
-    ).checkpoint(eager=True)
+    ))
     _place_files(spark, staging, target, [(r["_key"], r["file_name"]) for r in report.select("_key", "file_name").toLocalIterator()])
     return report.drop("_key")
 
