@@ -81,3 +81,16 @@ SELECT a.request_id, a.origin, a.destination, a.status,
        CASE WHEN a.status = 'ok' THEN coalesce(o.stop_name, a.origin) END AS origin_name,
        CASE WHEN a.status = 'ok' THEN coalesce(d.stop_name, a.destination) END AS destination_name
 FROM ans a LEFT JOIN gnodes o ON o.stop_id = a.origin LEFT JOIN gnodes d ON d.stop_id = a.destination"""
+
+NETWORK_COMPONENTS_SQL = f"""WITH RECURSIVE {NETWORK_CTES},
+und AS (
+  SELECT from_stop_id AS a, to_stop_id AS b FROM edges WHERE from_stop_id IS NOT NULL AND to_stop_id IS NOT NULL
+  UNION SELECT to_stop_id, from_stop_id FROM edges WHERE from_stop_id IS NOT NULL AND to_stop_id IS NOT NULL),
+comp(node, label) USING KEY (node) AS (
+  SELECT stop_id, stop_id FROM gnodes
+  UNION
+  SELECT x.node, x.label FROM (
+    SELECT und.b AS node, min(comp.label) AS label FROM comp JOIN und ON und.a = comp.node GROUP BY und.b) x
+  JOIN recurring.comp AS old ON old.node = x.node
+  WHERE x.label < old.label)
+SELECT node AS stop_id, label AS component, count(*) OVER (PARTITION BY label) AS component_size FROM comp"""
