@@ -200,3 +200,16 @@ ENCODE_STOPS_SQL = f"""WITH {NETWORK_CTES},
 tr AS (SELECT * FROM segments WHERE duration_sec > 0 AND duration_sec < 3600)
 SELECT stop_id, CAST(row_number() OVER (ORDER BY stop_id) - 1 AS INTEGER) AS stop_code
 FROM (SELECT from_stop_id AS stop_id FROM tr UNION SELECT to_stop_id FROM tr) WHERE stop_id IS NOT NULL"""
+
+
+def _null_counts(table: str) -> str:
+    return f"""SELECT '{table}' AS table_name, column_name, (SELECT count(*) FROM {table}) AS rows, nulls
+FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {table}) ON COLUMNS(*) INTO NAME column_name VALUE nulls)"""
+
+
+NULL_PROFILE_SQL = "WITH p AS (" + "\nUNION ALL\n".join(
+    _null_counts(t) for t in ("stops", "routes", "trips", "stop_times", "transfers", "calendar", "calendar_dates")
+) + ") SELECT table_name, column_name, rows, nulls, 100.0 * nulls / rows AS missing_pct FROM p"
+
+HIGH_MISSING_COLUMNS_SQL = f"""WITH q AS ({NULL_PROFILE_SQL})
+SELECT table_name, column_name, missing_pct FROM q WHERE missing_pct > 10"""

@@ -5,7 +5,7 @@ extends the labels that changed and keeps a candidate only when it beats the
 label already held.
 """
 
-from transit_spark.plans.sql_common import NETWORK_CTES
+from transit_spark.plans.sql_common import NETWORK_CTES, haversine_sql
 
 _USABLE = "ue AS (SELECT from_stop_id AS a, to_stop_id AS b, weight AS w FROM edges WHERE weight IS NOT NULL AND weight >= 0)"
 
@@ -66,21 +66,46 @@ SELECT origin, count(*) FILTER (WHERE cost <= 900) AS within_15, count(*) FILTER
        count(*) FILTER (WHERE cost <= 3600) AS within_60, count(*) AS reachable
 FROM lab GROUP BY origin"""
 
-ANSWER_ROUTE_REQUESTS_SQL = f"""WITH RECURSIVE {NETWORK_CTES}, {_USABLE}, {_REQS},
+_ANSWER_CTES = f"""{NETWORK_CTES}, {_USABLE}, {_REQS},
 {_labels("SELECT DISTINCT origin FROM valid")},
 ans AS (
   SELECT r.request_id, r.origin, r.destination,
          CASE WHEN r.request_id NOT IN (SELECT request_id FROM valid) THEN 'unknown_stop'
               WHEN l.cost IS NULL THEN 'no_path' ELSE 'ok' END AS status, l.cost, l.path
-  FROM reqs r LEFT JOIN lab l ON l.origin = r.origin AND l.node = r.destination)
-SELECT a.request_id, a.origin, a.destination, a.status,
-       CASE WHEN a.status = 'ok' THEN a.cost END AS total_seconds,
-       CASE WHEN a.status = 'ok' THEN floor((a.cost + 3) / 6) / 10 END AS minutes,
-       CASE WHEN a.status = 'ok' THEN CAST(len(a.path) - 1 AS INTEGER) END AS stops,
-       CASE WHEN a.status = 'ok' THEN a.path END AS path,
-       CASE WHEN a.status = 'ok' THEN coalesce(o.stop_name, a.origin) END AS origin_name,
-       CASE WHEN a.status = 'ok' THEN coalesce(d.stop_name, a.destination) END AS destination_name
-FROM ans a LEFT JOIN gnodes o ON o.stop_id = a.origin LEFT JOIN gnodes d ON d.stop_id = a.destination"""
+  FROM reqs r LEFT JOIN lab l ON l.origin = r.origin AND l.node = r.destination),
+answers AS (
+  SELECT a.request_id, a.origin, a.destination, a.status,
+         CASE WHEN a.status = 'ok' THEN a.cost END AS total_seconds,
+         CASE WHEN a.status = 'ok' THEN floor((a.cost + 3) / 6) / 10 END AS minutes,
+         CASE WHEN a.status = 'ok' THEN CAST(len(a.path) - 1 AS INTEGER) END AS stops,
+         CASE WHEN a.status = 'ok' THEN a.path END AS path,
+         CASE WHEN a.status = 'ok' THEN coalesce(o.stop_name, a.origin) END AS origin_name,
+         CASE WHEN a.status = 'ok' THEN coalesce(d.stop_name, a.destination) END AS destination_name
+  FROM ans a LEFT JOIN gnodes o ON o.stop_id = a.origin LEFT JOIN gnodes d ON d.stop_id = a.destination)"""
+
+ANSWER_ROUTE_REQUESTS_SQL = f"WITH RECURSIVE {_ANSWER_CTES} SELECT * FROM answers"
+
+ROUTE_LEGS_SQL = f"""WITH RECURSIVE {_ANSWER_CTES},
+legs AS (
+  SELECT request_id, CAST(i AS INTEGER) AS leg, path[i] AS from_stop_id, path[i + 1] AS to_stop_id
+  FROM answers, range(1, 6) t(i)
+  WHERE status = 'ok' AND i <= len(path) - 1)
+SELECT l.request_id, l.leg, l.from_stop_id, l.to_stop_id, coalesce(a.stop_name, l.from_stop_id) AS from_name,
+       coalesce(b.stop_name, l.to_stop_id) AS to_name, e.weight AS seconds,
+       CASE WHEN e.edge_type = 'transfer' THEN 'Transfer/Walk' ELSE 'Take ' || e.route_id || ' line' END AS mode
+FROM legs l
+LEFT JOIN edges e ON e.from_stop_id = l.from_stop_id AND e.to_stop_id = l.to_stop_id
+LEFT JOIN gnodes a ON a.stop_id = l.from_stop_id LEFT JOIN gnodes b ON b.stop_id = l.to_stop_id"""
+
+DETOUR_RATIOS_SQL = f"""WITH RECURSIVE {_ANSWER_CTES},
+est AS (
+  SELECT r.request_id,
+         coalesce({haversine_sql('a.stop_lat', 'a.stop_lon', 'b.stop_lat', 'b.stop_lon')} / 10.0, 0.0) AS estimate_sec
+  FROM reqs r LEFT JOIN gnodes a ON a.stop_id = r.origin LEFT JOIN gnodes b ON b.stop_id = r.destination)
+SELECT x.request_id, x.origin, x.destination, x.total_seconds, e.estimate_sec, x.total_seconds / e.estimate_sec AS ratio
+FROM answers x JOIN est e ON e.request_id = x.request_id
+WHERE x.status = 'ok' AND e.estimate_sec > 0"""
+
 
 NETWORK_COMPONENTS_SQL = f"""WITH RECURSIVE {NETWORK_CTES},
 und AS (
