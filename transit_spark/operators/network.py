@@ -137,7 +137,12 @@ def network_edges(travel: DataFrame, transfers: DataFrame) -> DataFrame:
 def stop_network(stops: DataFrame, segments: DataFrame, transfers: DataFrame | None,
                  default: int = DEFAULT_TRANSFER_SEC) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(nodes, edges, travel) of the network; a feed without transfers gets none."""
-    travel = travel_edges(segments)
+    return stop_network_from_travel(stops, travel_edges(segments), transfers, default)
+
+
+def stop_network_from_travel(stops: DataFrame, travel: DataFrame, transfers: DataFrame | None,
+                             default: int = DEFAULT_TRANSFER_SEC) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(nodes, edges, travel) from already computed travel edges."""
     nodes = graph_nodes(stops, travel)
     if transfers is None:
         edges = network_edges(travel, travel.limit(0).select(*PAIR, F.lit(None).cast("bigint").alias("weight")))

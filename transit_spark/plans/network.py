@@ -65,22 +65,30 @@ def valid_transfers(spark: SparkSession, folder: str) -> DataFrame:
     return net.valid_transfers(read_table(spark, folder, "transfers"), graph_nodes(spark, folder))
 
 
-def network(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(nodes, edges, travel) of a feed's stop network (lazy)."""
+def network(spark: SparkSession, folder: str, materialize_travel: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(nodes, edges, travel) of a feed's stop network.
+
+    With ``materialize_travel`` the travel edges are checkpointed first, so the
+    segment table is computed once for both the node and the edge table.
+    """
     tables = read_tables(spark, folder, ("stops", "transfers"))
-    return net.stop_network(tables["stops"], segments(spark, folder), tables.get("transfers"))
+    segs = segments(spark, folder)
+    if materialize_travel:
+        travel = checkpointed(net.travel_edges(segs))
+        return net.stop_network_from_travel(tables["stops"], travel, tables.get("transfers"))
+    return net.stop_network(tables["stops"], segs, tables.get("transfers"))
 
 
 def stored_network(spark: SparkSession, folder: str, target: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Build the network once and store nodes and edges; returns the stored copies."""
     target = target or store_path(spark, feed_key(folder), "network")
-    nodes, edges, _ = network(spark, folder)
+    nodes, edges, _ = network(spark, folder, materialize_travel=True)
     return write_table(nodes, f"{target}/nodes"), write_table(edges, f"{target}/edges")
 
 
 def network_snapshot(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """Nodes and edges materialised once for a job (checkpointed, so later jobs never share files)."""
-    nodes, edges, _ = network(spark, folder)
+    nodes, edges, _ = network(spark, folder, materialize_travel=True)
     return checkpointed(nodes), checkpointed(edges)
 
 
