@@ -86,3 +86,33 @@ def test_preview_is_sorted_top_five(spark):
     )
     got = [(r.trip_id, r.start_time_sec) for r in seg.preview_segments(segs).collect()]
     assert got == [("t0", 0), ("t0", 7), ("t0", 14), ("t1", 1), ("t1", 8)]
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_segment_plan_has_one_window_one_exchange_and_no_python(spark, data_dir):
+    import os
+
+    folder = os.path.join(data_dir, "sf0.001")
+    st = spark.read.parquet(os.path.join(folder, "stop_times.parquet"))
+    trips = spark.read.parquet(os.path.join(folder, "trips.parquet"))
+    plan = _plan(seg.trip_segments(st, trips))
+    assert plan.count("Window [") == 1
+    assert plan.count("hashpartitioning(trip_id") == 1
+    assert "Python" not in plan and "ArrowEval" not in plan
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line and "stop_times" in line]
+    assert scan and "shape_dist_traveled" not in scan[0]
+
+
+def test_current_segments_share_one_exchange(spark, data_dir):
+    import os
+
+    from transit_spark.operators.timetable import current_segments
+
+    folder = os.path.join(data_dir, "sf0.001")
+    st = spark.read.parquet(os.path.join(folder, "stop_times.parquet"))
+    trips = spark.read.parquet(os.path.join(folder, "trips.parquet"))
+    plan = _plan(current_segments(st, trips))
+    assert plan.count("hashpartitioning(trip_id") == 1
