@@ -116,3 +116,11 @@ def test_components_and_hops(spark):
     assert hops == {"D": 0, "E": 1}
     hub = {r.stop_id: (r.from_hub_sec, r.to_hub_sec) for r in rt.hub_travel_times(e, "B").collect()}
     assert hub == {"B": (0, 0), "C": (None, 3)}
+
+
+def test_hub_missing_from_nodes_gives_nothing(spark):
+    e = spark.createDataFrame([("A", "B", 1, "travel", "R")], EDGES)
+    n = spark.createDataFrame([("A",), ("B",)], "stop_id string")
+    assert rt.hops_from(e, "CTRL", n).count() == 0
+    assert rt.hub_travel_times(e, "CTRL", n).count() == 0
+    assert {r.stop_id: r.hops for r in rt.hops_from(e, "A", n).collect()} == {"A": 0, "B": 1}

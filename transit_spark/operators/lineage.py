@@ -1,16 +1,12 @@
 """Cutting lineage in iterative and multi-step jobs."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` in the session's checkpoint folder and return the copy.
 
-    The rows are persisted while the checkpoint is written, so they are computed
-    once rather than once for the count and again for the write.
+    Later steps read the written rows instead of recomputing the plan, and a
+    lost executor costs only the work since the last checkpoint.
     """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = kept.checkpoint(eager=True)
-    kept.unpersist()
-    return out
+    return df.checkpoint(eager=True)

@@ -259,26 +259,29 @@ def route_legs(answers: DataFrame, edges: DataFrame, nodes: DataFrame, first: in
     )
 
 
-def hops_from(edges: DataFrame, source: str, **search) -> DataFrame:
+def _source(edges: DataFrame, source: str, nodes: DataFrame | None) -> DataFrame:
+    """The search origin as a one-row table, empty when ``nodes`` does not hold it."""
+    if nodes is not None:
+        return nodes.where(F.col("stop_id") == source).select(F.col("stop_id").alias("origin")).distinct()
+    return edges.sparkSession.createDataFrame([(source,)], "origin string")
+
+
+def hops_from(edges: DataFrame, source: str, nodes: DataFrame | None = None, **search) -> DataFrame:
     """Least number of usable edges from ``source`` to every reachable node."""
-    spark = edges.sparkSession
-    o = spark.createDataFrame([(source,)], "origin string")
-    lab = shortest_path_labels(unit_edges(edges), o, with_paths=False, **search)
+    lab = shortest_path_labels(unit_edges(edges), _source(edges, source, nodes), with_paths=False, **search)
     return lab.select(F.col("node").alias("stop_id"), F.col("cost").cast("int").alias("hops"))
 
 
-def travel_times_from(edges: DataFrame, source: str, **search) -> DataFrame:
+def travel_times_from(edges: DataFrame, source: str, nodes: DataFrame | None = None, **search) -> DataFrame:
     """Least total weight from ``source`` to every reachable node."""
-    spark = edges.sparkSession
-    o = spark.createDataFrame([(source,)], "origin string")
-    lab = shortest_path_labels(edges, o, with_paths=False, **search)
+    lab = shortest_path_labels(edges, _source(edges, source, nodes), with_paths=False, **search)
     return lab.select(F.col("node").alias("stop_id"), F.col("cost").alias("seconds"))
 
 
-def hub_travel_times(edges: DataFrame, hub: str, **search) -> DataFrame:
+def hub_travel_times(edges: DataFrame, hub: str, nodes: DataFrame | None = None, **search) -> DataFrame:
     """Fastest time from the hub to each node and from each node back to the hub."""
-    out = travel_times_from(edges, hub, **search).withColumnRenamed("seconds", "from_hub_sec")
-    back = travel_times_from(reversed_edges(edges), hub, **search).withColumnRenamed("seconds", "to_hub_sec")
+    out = travel_times_from(edges, hub, nodes, **search).withColumnRenamed("seconds", "from_hub_sec")
+    back = travel_times_from(reversed_edges(edges), hub, nodes, **search).withColumnRenamed("seconds", "to_hub_sec")
     return out.join(back, "stop_id", "full").select("stop_id", "from_hub_sec", "to_hub_sec")
 
 

@@ -163,13 +163,13 @@ def stop_betweenness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hops_from_hub(spark: SparkSession, folder: str, hub: str = HUB_STOP) -> DataFrame:
-    _, edges = network_snapshot(spark, folder)
-    return rt.hops_from(edges, hub)
+    nodes, edges = network_snapshot(spark, folder)
+    return rt.hops_from(edges, hub, nodes)
 
 
 def hub_travel_times(spark: SparkSession, folder: str, hub: str = HUB_STOP) -> DataFrame:
-    _, edges = network_snapshot(spark, folder)
-    return rt.hub_travel_times(edges, hub)
+    nodes, edges = network_snapshot(spark, folder)
+    return rt.hub_travel_times(edges, hub, nodes)
 
 
 def reachable_within_minutes(spark: SparkSession, folder: str) -> DataFrame:
