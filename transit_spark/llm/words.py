@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 #: Text handled at once inside a task. A longer single text is handled alone.
 CHUNK_BYTES = 8 << 20
@@ -53,3 +54,28 @@ def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum ``values`` between consecutive ``starts``; an empty stretch gives 0."""
     total = np.concatenate([np.zeros(1, dtype=values.dtype), np.cumsum(values)])
     return total[starts[1:]] - total[starts[:-1]]
+
+
+#: Marks that are no part of a word at its ends.
+PUNCTUATION = ".,;:!?\"'`()[]{}<>*$%&#|/\\-_=+~^@…«»“”„‘’¡¿"
+
+
+def plain_words(distinct: pa.Array) -> pa.Array:
+    """Words in lower case without the punctuation around them."""
+    return pc.utf8_trim(pc.utf8_lower(distinct), characters=PUNCTUATION)
+
+
+def word_hashes(distinct: pa.Array) -> np.ndarray:
+    """An unsigned 64-bit hash of every word."""
+    of = xxhash.xxh64_intdigest
+    return np.fromiter((of(w) for w in distinct.cast(pa.binary()).to_pylist()), dtype=np.uint64, count=len(distinct))
+
+
+def presence(codes: np.ndarray, starts: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs (text, kind) that occur, each once.  ``kinds`` gives each distinct word's kind, or -1."""
+    found = kinds[codes]
+    at = np.flatnonzero(found >= 0)
+    rows = np.searchsorted(starts, at, side="right") - 1
+    width = int(kinds.max(initial=0)) + 1
+    pairs = np.unique(rows * width + found[at])
+    return pairs // width, pairs % width
