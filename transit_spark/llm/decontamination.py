@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transit_spark.llm.words import text_chunks
-from transit_spark.operators.lineage import checkpointed
 
 #: Edits allowed for each character of an item.
 EDIT_SHARE = 0.06
@@ -91,7 +90,7 @@ class ItemSearch:
         """For each item found, by its place in the list: edits, start and end of its nearest part."""
         best: dict[int, tuple[int, int, int]] = {}
         seen = set()
-        for last, (length, places) in self.automaton.iter(text):
+        for last, (length, places) in self.automaton.iter(text) if self.items else ():
             for n, at in places:
                 _, item, budget = self.items[n]
                 start = last + 1 - length - at
@@ -118,16 +117,23 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], share: float) -> Data
                 for n, (edits, start, end) in search.matches(text).items():
                     first = text.count(" ", 0, start)
                     rows.append((doc_id, items[n][0], edits, first, first + text.count(" ", start, end)))
-            columns = np.array(rows, dtype=object).reshape(-1, 5).T
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c.tolist(), t) for c, t in zip(columns, types, strict=True)],
-                ["doc_id", "item_id", "distance", "first_word", "last_word"],
-            )
+            columns = np.array(rows, dtype=np.int64).reshape(-1, 5).T
+            found = dict(zip(["doc_id", "item_id", "distance", "first_word", "last_word"], map(pa.array, columns), strict=True))
+            yield pa.RecordBatch.from_pydict(found | {"distance": found["distance"].cast(pa.int32())})
 
     return docs.mapInArrow(work, MATCH_SCHEMA)
 
 
+def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
+    """The items that are long enough to search for, in blocks of bounded size."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
+    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    for n in range(blocks):
+        some = [(r.item_id, plain(r.text)) for r in items.where(block == n).orderBy("item_id", "text").collect()]
+        yield [x for x in some if len(x[1]) >= LEAST_CHARS]
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = EDIT_SHARE) -> DataFrame:
     """Which of ``docs (doc_id, text)`` contain which items of ``benchmark (item_id, text)``.
 
@@ -140,20 +146,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = EDIT
     Items are searched in blocks of bounded size, each in one pass over all documents.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + total // BLOCK_CHARS
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = []
-    for n in range(blocks):
-        some = [(r.item_id, plain(r.text)) for r in items.where(block == n).orderBy("item_id", "text").collect()]
-        some = [x for x in some if len(x[1]) >= LEAST_CHARS]
-        if some or n == 0:
-            found.append(_search(texts, some, share) if some else texts.sparkSession.createDataFrame([], MATCH_SCHEMA))
-    return reduce(DataFrame.union, found)
+    return reduce(DataFrame.union, [_search(texts, items, share) for items in _item_blocks(benchmark)])
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, share: float = EDIT_SHARE) -> DataFrame:
     """The rows of ``docs`` that contain no item of ``benchmark``, with all their columns."""
-    leaked = checkpointed(benchmark_matches(docs, benchmark, share).select(F.col("doc_id").alias("leaked_id")).distinct())
-    return docs.join(leaked, docs["doc_id"] == leaked["leaked_id"], "left_anti")
+
+    def cleared(some: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+        def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            search = ItemSearch(items, share)
+            for part in text_chunks(batches):
+                yield part.filter(pa.array([not search.matches(plain(t)) for t in part["text"].to_pylist()], pa.bool_()))
+
+        return some.mapInArrow(work, docs.schema)
+
+    return reduce(cleared, _item_blocks(benchmark), docs)

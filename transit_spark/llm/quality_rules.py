@@ -27,7 +27,8 @@ LEAST_RATIO = -0.5
 LEAST_WORDS, MOST_REPEATED = 50, 50
 
 RULES_SCHEMA = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, ratio double"
+    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "ratio double, base_failed boolean, kept boolean"
 )
 
 
@@ -129,6 +130,32 @@ SYMBOLS = np.zeros(256, dtype=np.int64)
 SYMBOLS[list(b"#*$%&|<>")] = 1
 
 
+def measure(texts: pa.Array, ratios: np.ndarray) -> dict[str, pa.Array]:
+    """All figures of some texts, and the two decisions that follow from them."""
+    texts = pc.fill_null(texts, "")
+    words = split_words(texts)
+    data, starts = _bytes_of(texts)
+    buckets, inside = hashed_ngrams(data, starts)
+    each = np.zeros(len(data))
+    each[: len(buckets)] = np.where(inside, ratios[buckets], 0)
+    ngrams = np.maximum(np.diff(starts) - NGRAM_BYTES + 1, 0)
+    chars = np.asarray(pc.utf8_length(words.distinct), dtype=np.int64)
+    n_words, n_repeated = np.diff(words.starts), repeated_words(words)
+    ratio = sums(each, starts) / np.maximum(ngrams, 1)
+    failed = (n_words < LEAST_WORDS) | (100 * n_repeated > MOST_REPEATED * n_words)
+    found = {
+        "n_words": n_words,
+        "word_chars": sums(chars[words.codes], words.starts),
+        "n_symbols": sums(SYMBOLS[data], starts),
+        "n_dup_lines": repeated_lines(texts),
+        "n_repeat_words": n_repeated,
+        "ratio": ratio,
+        "base_failed": failed,
+        "kept": ~failed & (ratio >= LEAST_RATIO),
+    }
+    return {name: pa.array(column) for name, column in found.items()}
+
+
 def apply_rules(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     """Measure every text of ``docs (doc_id, text)`` and decide whether to keep it.
 
@@ -140,28 +167,17 @@ def apply_rules(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_chunks(batches):
-            texts = pc.fill_null(part["text"], "")
-            words = split_words(texts)
-            data, starts = _bytes_of(texts)
-            buckets, inside = hashed_ngrams(data, starts)
-            each = np.zeros(len(data))
-            each[: len(buckets)] = np.where(inside, ratios[buckets], 0)
-            ngrams = np.maximum(np.diff(starts) - NGRAM_BYTES + 1, 0)
-            chars = np.asarray(pc.utf8_length(words.distinct), dtype=np.int64)
-            columns = [
-                np.diff(words.starts),
-                sums(chars[words.codes], words.starts),
-                sums(SYMBOLS[data], starts),
-                repeated_lines(texts),
-                repeated_words(words),
-                sums(each, starts) / np.maximum(ngrams, 1),
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], *[pa.array(c) for c in columns]],
-                ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio"],
-            )
+            yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"]} | measure(part["text"], ratios))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
-    measured = texts.mapInArrow(work, RULES_SCHEMA).withColumn("base_failed", failed)
-    return measured.withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= LEAST_RATIO))
+    return texts.mapInArrow(work, RULES_SCHEMA)
+
+
+def good_texts(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
+    """The rows of ``docs`` that all rules keep, with all their columns."""
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_chunks(batches):
+            yield part.filter(measure(part["text"], ratios)["kept"])
+
+    return docs.mapInArrow(work, docs.schema)
