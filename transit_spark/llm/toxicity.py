@@ -51,12 +51,17 @@ class LabelModel:
     it.  Expectation-maximisation estimates the share of toxic texts and each voter's rate
     of votes among toxic and among other texts.  Correlations that remain between two
     voters among texts of the same kind show that they repeat one another; each voter's
-    evidence is divided by one plus the sum of its correlations with the rest.
+    evidence is divided by one plus the sum of its correlations with the rest.  Beta priors
+    say that a voter rarely votes for a harmless text; they matter only for few texts.
     """
 
+    #: Votes expected among harmless and toxic texts, and for how many texts each belief counts.
+    PRIOR_RATES, PRIOR_TEXTS = np.array([[0.005], [0.5]]), np.array([[10.0], [4.0]])
+
     def __init__(self, votes: np.ndarray, counts: np.ndarray, toxic_share: float = 0.1, rounds: int = 200):
         votes, counts = votes.astype(float), counts.astype(float)
         self.share = toxic_share
+        self.active = counts @ votes > 0  # a voter that never votes says nothing
         # A voter votes rarely, and mostly for toxic texts.
         overall = (counts @ votes + 0.5) / (counts.sum() + 1)
         self.rates = np.stack([overall * 0.2, np.clip(overall / toxic_share, 0.05, 0.9)])
@@ -65,12 +70,14 @@ class LabelModel:
             before = self.rates
             toxic = self.posterior(votes) * counts
             kinds = np.stack([counts - toxic, toxic])
-            self.share = float(np.clip(toxic.sum() / max(counts.sum(), 1), 1e-4, 0.5))
-            self.rates = np.clip((kinds @ votes + 0.01) / (kinds.sum(axis=1, keepdims=True) + 1), 1e-6, 1 - 1e-6)
+            self.share = float(np.clip((toxic.sum() + 10 * toxic_share) / (counts.sum() + 10), 1e-4, 0.5))
+            expected = self.PRIOR_RATES * self.PRIOR_TEXTS
+            self.rates = np.clip((kinds @ votes + expected) / (kinds.sum(axis=1, keepdims=True) + self.PRIOR_TEXTS), 1e-6, 1 - 1e-6)
             apart = [votes - r for r in self.rates]
             joint = sum((x * k[:, None]).T @ x for x, k in zip(apart, kinds, strict=True))
             spread = np.sqrt(np.maximum(np.diag(joint), 1e-12))
-            self.correlations = np.clip(joint / np.outer(spread, spread), 0, 1)
+            self.correlations = np.clip(joint / np.outer(spread, spread), 0, 1) * np.outer(self.active, self.active)
+            np.fill_diagonal(self.correlations, 1)
             if np.abs(self.rates - before).max() < 1e-7:
                 break
 
@@ -78,7 +85,8 @@ class LabelModel:
         """The probability that a text with such votes is toxic."""
         clean, toxic = self.rates
         repeated = self.correlations.sum(axis=1)
-        yes, no = np.log(toxic / clean) / repeated, np.log((1 - toxic) / (1 - clean)) / repeated
+        weight = self.active / repeated
+        yes, no = np.log(toxic / clean) * weight, np.log((1 - toxic) / (1 - clean)) * weight
         return _sigmoid(np.log(self.share / (1 - self.share)) + votes @ yes + (1 - votes) @ no)
 
 
