@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transit_spark.llm.words import Words, split_words, sums, text_chunks
+from transit_spark.llm.words import Words, split_words, sums, text_bytes, text_chunks
 
 NGRAM_BYTES = 4
 BUCKETS = 1 << 16
@@ -32,16 +32,6 @@ RULES_SCHEMA = (
 )
 
 
-def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts, and where each text begins, with the end."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    starts = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    if not len(texts) or data is None:
-        return np.zeros(0, dtype=np.uint8), np.zeros(len(texts) + 1, dtype=np.int64)
-    return np.frombuffer(data, dtype=np.uint8)[starts[0] : starts[-1]], starts - starts[0]
-
-
 def hashed_ngrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of the n-gram at every byte, and whether it lies within one text."""
     n = max(0, len(data) - NGRAM_BYTES + 1)
@@ -58,7 +48,7 @@ def hashed_ngrams(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
 def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     corpus, trusted = np.zeros(BUCKETS, dtype=np.int64), np.zeros(BUCKETS, dtype=np.int64)
     for part in text_chunks(batches):
-        data, starts = _bytes_of(part["text"])
+        data, starts = text_bytes(part["text"])
         buckets, inside = hashed_ngrams(data, starts)
         corpus += np.bincount(buckets[inside], minlength=BUCKETS)
         chosen = np.repeat(np.asarray(part["trusted"]), np.diff(starts))[: len(buckets)]
@@ -134,7 +124,7 @@ def measure(texts: pa.Array, ratios: np.ndarray) -> dict[str, pa.Array]:
     """All figures of some texts, and the two decisions that follow from them."""
     texts = pc.fill_null(texts, "")
     words = split_words(texts)
-    data, starts = _bytes_of(texts)
+    data, starts = text_bytes(texts)
     buckets, inside = hashed_ngrams(data, starts)
     each = np.zeros(len(data))
     each[: len(buckets)] = np.where(inside, ratios[buckets], 0)

@@ -2,14 +2,28 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transit_spark.llm import decontamination, packing, quality_rules, simhash, toxicity
+from transit_spark.llm import (
+    decontamination,
+    language_id,
+    packing,
+    quality_rules,
+    simhash,
+    token_counts,
+    token_records,
+    toxicity,
+)
 from transit_spark.llm.tokens import tokenizer_path
+from transit_spark.plans.storage import store_path
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
+#: Documents with more tokens don't fit a model's window.
+WINDOW_TOKENS = 2048
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +65,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and its place."""
     return decontamination.benchmark_matches(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; a third of the documents is never learned from."""
+    docs = _table(spark, folder, "documents")
+    found = language_id.predict_language(docs, language_id.learn_profiles(docs, fold(3) != 1))
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def stored_token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to binary files, read them back and list the records."""
+    target = store_path(spark, "token_records", uuid4().hex)
+    files = token_records.write_records(_table(spark, folder, "documents"), target, tokenizer_path(TOKENIZER))
+    return token_records.read_records(spark, files)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count every document's tokens and flag those that don't fit a model's window."""
+    counted = token_counts.count_prefixes(_table(spark, folder, "documents"), tokenizer_path(TOKENIZER))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > WINDOW_TOKENS).alias("over_limit"))

@@ -50,6 +50,16 @@ def split_words(texts: pa.Array) -> Words:
     return Words(coded.dictionary, np.asarray(coded.indices), before[bounds])
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and where each text begins, with the end."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    if not len(texts) or data is None:
+        return np.zeros(0, dtype=np.uint8), np.zeros(len(texts) + 1, dtype=np.int64)
+    return np.frombuffer(data, dtype=np.uint8)[starts[0] : starts[-1]], starts - starts[0]
+
+
 def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Sum ``values`` between consecutive ``starts``; an empty stretch gives 0."""
     total = np.concatenate([np.zeros(1, dtype=values.dtype), np.cumsum(values)])
