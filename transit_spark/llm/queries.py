@@ -13,6 +13,7 @@ from transit_spark.llm import (
     packing,
     quality_rules,
     simhash,
+    suffix_tree,
     token_counts,
     token_records,
     toxicity,
@@ -85,3 +86,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count every document's tokens and flag those that don't fit a model's window."""
     counted = token_counts.count_prefixes(_table(spark, folder, "documents"), tokenizer_path(TOKENIZER))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > WINDOW_TOKENS).alias("over_limit"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is; a tenth of the documents is never learned from."""
+    return suffix_tree.score_texts(_table(spark, folder, "documents"), fold(10) == 0)
