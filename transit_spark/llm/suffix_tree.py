@@ -29,7 +29,7 @@ from transit_spark.operators.lineage import checkpointed
 BEGIN, END, STOP, SYMBOLS = 256, 257, 258, 259
 LONGEST_CONTEXT = 6
 #: A context has at least this share of all symbols before it; so each length has at most 1 / share contexts.
-LEAST_SHARE = 1e-6
+LEAST_SHARE = 5e-6
 #: How much better than its parent a context must predict what followed it, in nats over all its cases.
 LEAST_GAIN = 10.0
 #: A state's prediction counts as so many observations of its parent's.
@@ -184,8 +184,8 @@ def grow_tree(vocabulary: DataFrame) -> SuffixTree:
         found = checkpointed(found.groupBy("context", "symbol").agg(F.first("parent").alias("parent"), F.sum("n").alias("n")))
         often = found.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
         # Bounded by the least share of a context, whatever the corpus.
-        rows = found.join(often, "context").toPandas()
-        if rows.empty:
+        rows = _columns(found.join(often, "context").select("context", "parent", "symbol", "n", "total"))
+        if not len(rows["n"]):
             break
         level, above = _level(rows, tree.levels[-1] if length > 1 else None, root)
         tree.levels.append(level)
@@ -195,13 +195,19 @@ def grow_tree(vocabulary: DataFrame) -> SuffixTree:
     return tree
 
 
-def _level(rows, shorter: Level | None, root: np.ndarray) -> tuple[Level, np.ndarray]:
+def _columns(bounded: DataFrame) -> dict[str, np.ndarray]:
+    """The columns of a table of bounded size, as Arrow brings them."""
+    table = bounded.toArrow()
+    return {name: table[name].to_numpy() for name in table.column_names}
+
+
+def _level(rows: dict[str, np.ndarray], shorter: Level | None, root: np.ndarray) -> tuple[Level, np.ndarray]:
     """Test all contexts of one length against their parents; also returns the parents."""
-    context, parent = (rows[c].to_numpy().view(np.uint64) for c in ("context", "parent"))
-    symbol, n = rows["symbol"].to_numpy(), rows["n"].to_numpy().astype(float)
+    context, parent = (rows[c].view(np.uint64) for c in ("context", "parent"))
+    symbol, n = rows["symbol"], rows["n"].astype(float)
     before = root[symbol] if shorter is None else shorter.chances[_found(shorter.pairs, _mixed(parent, symbol))]
     contexts, where, which = np.unique(context, return_index=True, return_inverse=True)
-    total = rows["total"].to_numpy().astype(float)
+    total = rows["total"].astype(float)
     chance = (n + SMOOTHING * before) / (total + SMOOTHING)
     gain = np.bincount(which, weights=n * np.log(chance / before))
     state = gain >= LEAST_GAIN
@@ -281,11 +287,11 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     chance = F.log10(F.when(F.col("trained") > 0, mean).otherwise(outside))
     rated = rated.select("word", "base", chance.alias("chance"), (F.col("trained") > 0).cast("long").alias("known"), "total")
     often = F.col("total") >= max(1.0, every * FREQUENT_SHARE)
-    table = rated.where(often).toPandas()
-    table = table.iloc[np.argsort(table["word"].to_numpy().view(np.uint64))]
-    frequent = docs.sparkSession.sparkContext.broadcast(
-        (table["word"].to_numpy().view(np.uint64).copy(), table[["base", "chance", "known"]].to_numpy().T.copy())
-    )
+    table = _columns(rated.where(often).select("word", "base", "chance", "known"))
+    keys = table["word"].view(np.uint64)
+    order = np.argsort(keys)
+    figures = np.stack([table[c].astype(float) for c in ("base", "chance", "known")])
+    frequent = docs.sparkSession.sparkContext.broadcast((keys[order], figures[:, order]))
     stops = vocabulary.where(F.col("word") == "").agg(F.coalesce(F.sum("trained"), F.lit(0))).first()[0]
     stop = float(np.log10((stops + 0.1) / (n + 0.1 * (distinct + 1))))
     mean_stop = OWN_SHARE * stops / max(n, 1) + (1 - OWN_SHARE) * 10 ** tree.log10_stop()
