@@ -26,7 +26,8 @@ def test_files_give_back_what_was_written(spark, scratch):
 
 
 def test_damage_is_found():
-    record = bytearray(token_records.framed(-5, np.arange(9, dtype=np.uint32)))
+    assert token_records.unframed(memoryview(token_records.framed(3, np.array([70000], dtype="<u4"))))[1].tolist() == [70000]
+    record = bytearray(token_records.framed(-5, np.arange(9, dtype="<u2")))
     doc_id, ids = token_records.unframed(memoryview(record))
     assert doc_id == -5 and ids.tolist() == list(range(9))
     for i in range(len(record)):

@@ -2,7 +2,8 @@
 
 A file is a row of records, one for each document: the payload's length (8 bytes), the
 checksum of these bytes (4), the payload, and its checksum (4).  The payload is the
-document's id (8 bytes) and its token ids (4 bytes each).  Numbers are little-endian.  A
+document's id (8 bytes), the width of a token id (4) and the token ids, 2 bytes each if the
+tokenizer's vocabulary allows it and 4 if not.  Numbers are little-endian.  A
 checksum is a CRC-32, turned by 15 bits and raised by a constant, so that the checksum of
 data that hold checksums stays sound.  Beside each file lies its index: document id, offset
 of the record and number of tokens, 8 bytes each.
@@ -41,7 +42,8 @@ def masked_checksum(data: bytes | memoryview) -> int:
 
 
 def framed(doc_id: int, ids: np.ndarray) -> bytes:
-    payload = int(doc_id).to_bytes(8, "little", signed=True) + ids.astype("<u4").tobytes()
+    """One record; ``ids`` are little-endian and unsigned, as wide as they are to be stored."""
+    payload = int(doc_id).to_bytes(8, "little", signed=True) + ids.itemsize.to_bytes(4, "little") + ids.tobytes()
     length = len(payload).to_bytes(8, "little")
     return b"".join([length, masked_checksum(length).to_bytes(4, "little"), payload, masked_checksum(payload).to_bytes(4, "little")])
 
@@ -54,7 +56,8 @@ def unframed(record: memoryview) -> tuple[int, np.ndarray]:
     payload = record[12 : 12 + size]
     if masked_checksum(payload) != int.from_bytes(record[12 + size :], "little"):
         raise DamagedRecord("a record's content is damaged")
-    return int.from_bytes(payload[:8], "little", signed=True), np.frombuffer(payload[8:], dtype="<u4")
+    width = int.from_bytes(payload[8:12], "little")
+    return int.from_bytes(payload[:8], "little", signed=True), np.frombuffer(payload[12:], dtype=f"<u{width}").astype("<u4")
 
 
 def _opened(path: str) -> tuple[FileSystem, str]:
@@ -75,6 +78,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, shard = encoder(tokenizer).encode, TaskContext.get().partitionId()
+        width = "<u2" if encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         path, index, at, out = f"{folder}/{shard:06d}-{uuid4().hex}.records", [], 0, None
         for part in text_chunks(batches):
             if not part.num_rows:
@@ -84,6 +88,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
                 files.create_dir(name.rpartition("/")[0], recursive=True)
                 out = files.open_output_stream(name)
             ids, starts = encode(part["text"], end_id)
+            ids = ids.astype(width)
             for doc_id, a, b in zip(part["doc_id"].to_pylist(), starts.tolist(), starts[1:].tolist(), strict=False):
                 index.append((doc_id, at, b - a))
                 at += out.write(framed(doc_id, ids[a:b]))
@@ -111,9 +116,9 @@ def _read_file(path: str, seed: int | None) -> Iterator[tuple[int, int, np.ndarr
     files, name = _opened(path)
     with files.open_input_file(f"{name}.index") as side:
         index = np.frombuffer(side.read(), dtype=INDEX)
-    sizes = index["n_tokens"].astype(np.int64) * 4 + 24
     offsets = index["offset"].astype(np.int64)
     with files.open_input_file(name) as data:
+        sizes = np.diff(offsets, append=data.size())
         if seed is None:
             first = 0
             while first < len(index):

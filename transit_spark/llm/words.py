@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Text handled at once inside a task. A longer single text is handled alone.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
