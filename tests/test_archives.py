@@ -63,8 +63,9 @@ def test_missing_report_and_export_round_trip(spark, scratch):
     out = ar.export_clean_csv(a, scratch)
     files = {(r.archive, r.member): (r.file_name, r.rows, r.columns) for r in out.collect()}
     name, rows, cols = files[("p/good.zip", "stops.txt")]
-    assert name.endswith("/stops_cleaned.csv") and rows == 3 and cols == 3
-    with open(os.path.join(scratch, name), "rb") as f:
+    assert name == "stops_cleaned.csv" and rows == 3 and cols == 3
+    (folder,) = [x for x in os.listdir(scratch) if x.startswith("good.zip-")]
+    with open(os.path.join(scratch, folder, name), "rb") as f:
         header, back = parse_rows(f.read())
     assert header == ["stop_id", "stop_name", "start_date"]
     assert [[None if v == "" else v for v in r] for r in back] == [["007", 'Main, "North"', "2026-01-05"], ["A", None, None], ["B", " ", None]]

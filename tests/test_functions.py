@@ -59,3 +59,10 @@ def test_grade_and_minutes(spark):
     rows = df.select(model_grade(F.col("r")).alias("g"), minutes_one_decimal(F.col("s")).alias("m")).collect()
     assert [r.g for r in rows] == ["Excellent", "Good", "Good", "Needs Improvement", "Needs Improvement"]
     assert [r.m for r in rows] == [0.5, 0.6, 0.5, 0.0, 9.9]
+
+
+def test_members_keep_blank_lines_and_long_fields():
+    from transit_spark.sources.feed_csv import parse_rows
+
+    header, rows = parse_rows(b"note\n\nfirst\n" + b"x" * 200_000 + b"\n")
+    assert header == ["note"] and [len("".join(r)) for r in rows] == [0, 5, 200_000]

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from transit_spark.functions.dates import iso_date_text
 from transit_spark.operators.lineage import checkpointed
 from transit_spark.sources.feed_csv import (
+    BAD_MEMBER,
+    UNREADABLE,
     BAD_ARCHIVE,
     cell_value,
     is_text_member,
@@ -75,8 +77,8 @@ def _cells(batches):
                     continue
                 try:
                     header, rows = parse_rows(z.read(info))
-                except Exception:
-                    continue
+                except UNREADABLE:
+                    continue  # member_headers reports it
                 if not header:
                     continue
                 for line, fields in enumerate(rows, start=1):
@@ -114,7 +116,8 @@ def _headers(batches):
                 try:
                     header, rows = parse_rows(z.read(info))
                     n = sum(1 for _ in rows)
-                except Exception:
+                except UNREADABLE:
+                    out.append((path, info.filename, None, None, None, BAD_MEMBER))
                     continue
                 for i, name in enumerate(header or []):
                     out.append((path, info.filename, i, name, n, "ok"))
@@ -144,7 +147,7 @@ def missing_report(archives: DataFrame) -> DataFrame:
     ok = heads.where(F.col("status") == "ok").join(nulls, ["archive", "member", "col_idx"], "left")
     pct = F.when(F.col("data_rows") > 0, F.coalesce("_nulls", F.lit(0)) * F.lit(100.0) / F.col("data_rows"))
     ok = ok.select("archive", "member", "column_name", pct.alias("missing_pct"), "status")
-    bad = heads.where(F.col("status") == BAD_ARCHIVE).select(
+    bad = heads.where(F.col("status") != "ok").select(
         "archive", "member", "column_name", F.lit(None).cast("double").alias("missing_pct"), "status"
     )
     out = ok.unionByName(bad)
@@ -165,8 +168,8 @@ def _csv_field(value):
 
 
 def safe_member_column(member):
-    """Members that may become output paths: relative and without a ``..`` part."""
-    return member.isNotNull() & ~member.startswith("/") & ~member.startswith("\\") & ~member.rlike(r"(^|[/\\])\.\.([/\\]|$)")
+    """Members that may become output paths: relative and without ``..`` anywhere."""
+    return member.isNotNull() & ~member.startswith("/") & ~member.startswith("\\") & ~member.contains("..")
 
 
 def cleaned_file_name(member) -> object:
@@ -220,12 +223,13 @@ def export_clean_csv(archives: DataFrame, target: str) -> DataFrame:
     report = checkpointed(header_lines.select(
         "archive",
         "member",
-        F.concat(archive_folder(F.col("archive")), F.lit("/"), cleaned_file_name(F.col("member"))).alias("file_name"),
+        cleaned_file_name(F.col("member")).alias("file_name"),
         "rows",
         F.size("_c").alias("columns"),
         F.sha2(F.concat_ws("\u0000", "archive", "member"), 256).alias("_key"),
     ))
-    _place_files(spark, staging, target, [(r["_key"], r["file_name"]) for r in report.select("_key", "file_name").toLocalIterator()])
+    placed = report.select("_key", F.concat(archive_folder(F.col("archive")), F.lit("/"), "file_name").alias("place"))
+    _place_files(spark, staging, target, [(r["_key"], r["place"]) for r in placed.toLocalIterator()])
     return report.drop("_key")
 
 
@@ -242,8 +246,8 @@ def _place_files(spark, staging: str, target: str, moves) -> None:
             fs.delete(dest, False)
         fs.mkdirs(dest.getParent())
         parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
-        if parts:
-            fs.rename(parts[0], dest)
+        if parts and not fs.rename(parts[0], dest):
+            raise OSError(f"could not move a written file to {dest}")
     fs.delete(Path(staging), True)
 
 
@@ -277,7 +281,7 @@ def _summaries(batches):
                     try:
                         header, rows = parse_rows(z.read(i))
                         counts[core[i.filename]] = sum(1 for _ in rows) if header else 0
-                    except Exception:
+                    except UNREADABLE:
                         counts[core[i.filename]] = None
             out.append((
                 path, "ok", len(infos), len(txt), sum(1 for i in txt if i.file_size == 0),

@@ -10,12 +10,17 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
+import zlib
 
 # Field texts read as missing values (exact match, no trimming).
 MISSING_TOKENS = frozenset(["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"])
 
 BAD_ARCHIVE = "bad_archive"
+BAD_MEMBER = "bad_member"
+# What reading a damaged, encrypted or oddly packed member raises.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, csv.Error, OSError, EOFError, NotImplementedError, RuntimeError)
 
 
 def open_archive(content: bytes | None) -> zipfile.ZipFile | None:
@@ -33,23 +38,17 @@ def is_text_member(name: str) -> bool:
     return name.endswith(".txt") and not name.endswith("/")
 
 
-def safe_member_name(name: str) -> bool:
-    """Member names that may become output paths: relative and without ``..``."""
-    parts = name.replace("\\", "/").split("/")
-    return not name.startswith(("/", "\\")) and ".." not in parts and ":" not in parts[0]
-
-
 def decode(data: bytes) -> str:
     text = data.decode("utf-8", errors="replace")
     return text[1:] if text.startswith("\ufeff") else text
 
 
 def parse_rows(data: bytes):
-    """(header, iterator of field lists) of a headed CSV member; blank lines are skipped."""
+    """(header, iterator of field lists) of a headed CSV member; a blank line has no fields."""
+    csv.field_size_limit(sys.maxsize)
     reader = csv.reader(io.StringIO(decode(data), newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
     header = next(reader, None)
-    rows = (r for r in reader if r)
-    return header, rows
+    return header, reader
 
 
 def cell_value(text: str | None) -> str | None:
