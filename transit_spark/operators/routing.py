@@ -285,6 +285,40 @@ def hub_travel_times(edges: DataFrame, hub: str, nodes: DataFrame | None = None,
     return out.join(back, "stop_id", "full").select("stop_id", "from_hub_sec", "to_hub_sec")
 
 
+def transfer_counts(answers: DataFrame, edges: DataFrame) -> DataFrame:
+    """Rides, line changes and walks of every answered journey, and the seconds spent on each.
+
+    A ride is a longest run of neighbouring travel edges of one route.  A line change is
+    a ride on another route than the ride before it, whether or not a walk lies between.
+    """
+    ok = answers.where(F.col("status") == "ok").select("request_id", "origin", "destination", "path")
+    steps = F.expr("CASE WHEN size(path) > 1 THEN sequence(1, size(path) - 1) END")
+    legs = ok.select("request_id", "path", F.explode(steps).alias("leg")).select(
+        "request_id",
+        "leg",
+        F.element_at("path", F.col("leg")).alias("from_stop_id"),
+        F.element_at("path", F.col("leg") + 1).alias("to_stop_id"),
+    )
+    legs = legs.join(edges.select("from_stop_id", "to_stop_id", "weight", "edge_type", "route_id"), ["from_stop_id", "to_stop_id"])
+    order = Window.partitionBy("request_id").orderBy("leg")
+    rides = F.col("edge_type") == "travel"
+    legs = legs.withColumn("ride", F.when(rides, F.struct("route_id")))
+    before = F.last("ride", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    legs = legs.withColumns({"last_ride": before, "next_to": F.lag("ride").over(order)})
+    other = ~F.col("last_ride.route_id").eqNullSafe(F.col("route_id"))
+    counted = legs.groupBy("request_id").agg(
+        F.count_if(rides & (F.col("next_to").isNull() | other)).alias("rides"),
+        F.count_if(rides & F.col("last_ride").isNotNull() & other).alias("line_changes"),
+        F.count_if(~rides).alias("walks"),
+        F.sum(F.when(rides, F.col("weight"))).alias("ride_seconds"),
+        F.sum(F.when(~rides, F.col("weight"))).alias("walk_seconds"),
+    )
+    kinds = {"rides": "int", "line_changes": "int", "walks": "int", "ride_seconds": "bigint", "walk_seconds": "bigint"}
+    return ok.drop("path").join(counted, "request_id", "left").select(
+        "request_id", "origin", "destination", *[F.coalesce(c, F.lit(0)).cast(t).alias(c) for c, t in kinds.items()]
+    )
+
+
 def reachable_within(edges: DataFrame, origins: DataFrame, limits=(900, 1800, 3600), **search) -> DataFrame:
     """Per origin, how many nodes are reachable within each time limit, and at all."""
     lab = shortest_path_labels(edges, origins, with_paths=False, **search)

@@ -150,6 +150,11 @@ def route_legs(spark: SparkSession, folder: str) -> DataFrame:
     return rt.route_legs(rt.answer_requests(checked, edges, nodes), edges, nodes)
 
 
+def route_transfer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    checked, nodes, edges = _checked(spark, folder)
+    return rt.transfer_counts(rt.answer_requests(checked, edges, nodes), edges)
+
+
 def detour_ratios(spark: SparkSession, folder: str) -> DataFrame:
     checked, nodes, edges = _checked(spark, folder)
     answers = rt.answer_requests(checked, edges, nodes)

@@ -16,8 +16,12 @@ from transit_spark.plans.storage import feed_key, store_path, write_table
 from transit_spark.sources.tables import TIMETABLE_TABLES, read_table, read_tables
 
 
+# What the reports need of a call, and what tells its latest version.
+CALL_COLUMNS = ["trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time", "loaded_at"]
+
+
 def _current(spark: SparkSession, folder: str) -> DataFrame:
-    return current_timetable(read_table(spark, folder, "stop_times"))
+    return current_timetable(read_table(spark, folder, "stop_times", CALL_COLUMNS))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,3 +157,11 @@ def trips_per_service_date(spark: SparkSession, folder: str) -> DataFrame:
         active_service_dates(spark, folder), read_table(spark, folder, "trips"),
         read_table(spark, folder, "stop_times", ["trip_id"]),
     )
+
+
+def service_day_departures(spark: SparkSession, folder: str, date: str | None = None) -> DataFrame:
+    """Departures at every stop on each calendar date, or on one ISO ``date`` only."""
+    active = active_service_dates(spark, folder)
+    if date is not None:
+        active = active.where(F.col("service_date") == F.lit(date).cast("date"))
+    return cal.service_day_departures(active, read_table(spark, folder, "trips", ["trip_id", "service_id"]), _current(spark, folder))
