@@ -95,13 +95,22 @@ def test_search_limit_raises(spark):
         rt.shortest_path_labels(e, o, max_rounds=2).collect()
 
 
-def test_batched_origins_equal_single_batch(spark):
-    nodes, edges = random_graph(3)
-    e = spark.createDataFrame([(a, b, w, "travel", "R") for a, b, w in edges], EDGES)
-    o = spark.createDataFrame([(x,) for x in nodes], "origin string")
-    one = sorted(tuple(r) for r in rt.shortest_path_labels(e, o).collect())
-    many = sorted(tuple(r) for r in rt.shortest_path_labels(e, o, origins_per_batch=2, broadcast_edges=0).collect())
-    assert one == many
+def test_stops_beyond_the_requested_ones_get_no_label(spark):
+    # A line A-B-C-D-E-F with a slow direct edge from A to C.
+    line = [(a, b, 10, "travel", "R") for a, b in itertools.pairwise("ABCDEF")]
+    e = spark.createDataFrame(line + [("A", "C", 50, "travel", "R")], EDGES)
+    targets = spark.createDataFrame([("A", "C"), ("D", "D")], "origin string, node string")
+    got = {(r.origin, r.node): (r.cost, r.hops) for r in rt.shortest_path_labels(e, targets, targets).collect()}
+    assert got == {("A", "A"): (0, 0), ("A", "B"): (10, 1), ("A", "C"): (20, 2), ("D", "D"): (0, 0)}
+
+
+def test_equally_fast_paths_over_edges_without_weight(spark):
+    # All edges weigh nothing, in a ring as well; fewest edges win, then the least stop ids.
+    e = spark.createDataFrame([(a, b, 0, "travel", "R") for a, b in ["AC", "AB", "CA", "BD", "CD", "DE", "BE", "EB", "CE"]], EDGES)
+    pairs = spark.createDataFrame([("A", "E"), ("A", "D"), ("E", "D"), ("E", "A")], "origin string, destination string")
+    labels = rt.shortest_path_labels(e, pairs)
+    got = {(r.origin, r.destination): "".join(r.path) for r in rt.least_paths(pairs, labels, e).collect()}
+    assert got == {("A", "E"): "ABE", ("A", "D"): "ABD", ("E", "D"): "EBD"}
 
 
 def test_components_and_hops(spark):

@@ -1,6 +1,24 @@
 """Cutting lineage in iterative and multi-step jobs."""
 
-from pyspark.sql import DataFrame
+from __future__ import annotations
+
+import os
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder named by the session for checkpoints and stored tables."""
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir()
+    if not d:
+        d = spark.conf.get("spark.checkpoint.dir", None)
+        if d:
+            sc.setCheckpointDir(d)
+    if not d:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stored-table jobs")
+    return d
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -10,3 +28,32 @@ def checkpointed(df: DataFrame) -> DataFrame:
     lost executor costs only the work since the last checkpoint.
     """
     return df.checkpoint(eager=True)
+
+
+class LoopState:
+    """The state of a loop, written as a table after each step.
+
+    A table's size is known to Spark, which then decides by itself whether to broadcast
+    it.  Once a step is written the one before is dropped, so the shared folder never
+    holds more than two copies of the state.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = os.path.join(checkpoint_root(spark), f"loop-{uuid.uuid4().hex}")
+        self._steps = 0
+
+    def put(self, df: DataFrame) -> DataFrame:
+        """Write the next state and read it back."""
+        df.write.parquet(self._path(self._steps))
+        if self._steps:
+            self._drop(self._path(self._steps - 1))
+        self._steps += 1
+        return self._spark.read.schema(df.schema).parquet(self._path(self._steps - 1))
+
+    def _path(self, step: int) -> str:
+        return os.path.join(self._folder, str(step))
+
+    def _drop(self, path: str) -> None:
+        place = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)

@@ -1,40 +1,34 @@
 """Batch routing over the stop network.
 
-Shortest paths are found for a whole table of origins at once with a
-multi-source Bellman-Ford relaxation written as DataFrame operations:
-
-1. every origin starts with the label (cost 0, hops 0, [origin]);
-2. each round joins only the labels that changed in the previous round to the
-   usable edges and extends them by one edge;
-3. the least label per (origin, node) is kept, ordered by cost, then hops, then
-   the path compared element by element; a surviving old label wins ties, so a
-   label changes only when it strictly improves and the loop terminates;
-4. lineage is cut every round with a reliable checkpoint; the loop stops when no
-   label changed and raises if the round limit is reached;
-5. requests are answered with a join on (origin, destination).
-
-Only a "how many labels changed" count returns to the driver.  Edges are
-broadcast only when their row count is below a checked bound; otherwise the
-frontier is shuffle-joined.  Origins are processed in hash batches so that the
-label state (origins x reachable nodes) stays bounded.
+Fastest paths are found for a whole table of requests at once, in two loops of joins:
+
+1. The search spreads labels (cost, hops) from every origin.  Each round extends only the
+   labels that changed in the round before, by up to two edges, and keeps the least label of each origin and
+   node; an old label wins ties, so the loop ends.  Once all requested destinations of an
+   origin have a label, whatever costs more than the worst of them is dropped: weights are
+   never negative, so nothing beyond can still shorten a requested journey.
+2. The walk follows the labels back from each requested destination, over the edges that
+   fit them, and keeps the least path of every node it passes.  Only requested journeys
+   carry paths.
+
+Both loops store their state after every round and raise when they use up their rounds.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_spark.functions.times import minutes_one_decimal
-from transit_spark.operators.lineage import checkpointed
+from transit_spark.operators.components import connected_components
+from transit_spark.operators.lineage import LoopState
 
-# Upper bound of relaxation rounds before a search is declared unfinished.
+# Upper bound of rounds before a search is declared unfinished.
 DEFAULT_MAX_ROUNDS = 2000
-# Edges are broadcast to the frontier join only up to this many rows.
-DEFAULT_BROADCAST_EDGES = 2_000_000
-# Origins searched together; more origins are split into hash batches.
-DEFAULT_ORIGINS_PER_BATCH = 50_000
+# Edges followed between two writes of the state: each write costs as much as the whole state.
+SEARCH_HOPS, WALK_HOPS = 2, 4
+# Cost of a requested destination that no path has reached yet.
+NOT_REACHED = (1 << 63) - 1
 
 
 class SearchLimitReached(RuntimeError):
@@ -48,84 +42,95 @@ def usable_edges(edges: DataFrame) -> DataFrame:
     )
 
 
-def _edge_side(edges: DataFrame, broadcast_edges: int) -> DataFrame:
-    e = checkpointed(edges)
-    n = e.count()
-    return F.broadcast(e) if n <= broadcast_edges else e
-
+def _least_labels(labels: DataFrame) -> DataFrame:
+    """The least label of each origin and node; an unchanged one wins ties."""
+    least = F.min(F.struct("cost", "hops", "fresh")).alias("least")
+    return labels.groupBy("origin", "node").agg(least, F.max("wanted").alias("wanted")).select(
+        "origin", "node", "least.cost", "least.hops", "least.fresh", "wanted"
+    )
 
-def _log_rounds(n: int) -> None:
-    import logging
 
-    logging.getLogger(__name__).info("shortest-path search settled after %d rounds", n)
+def _cost_limits(labels: DataFrame) -> DataFrame:
+    """Per origin, the cost of its farthest requested destination."""
+    return labels.where("wanted").groupBy("origin").agg(F.max("cost").alias("limit"))
 
 
-def _relax(origins: DataFrame, edges: DataFrame, with_paths: bool, max_rounds: int) -> DataFrame:
-    seed_cols = [
-        F.col("origin"),
-        F.col("origin").alias("node"),
-        F.lit(0).cast("bigint").alias("cost"),
-        F.lit(0).alias("hops"),
-    ]
-    if with_paths:
-        seed_cols.append(F.array(F.col("origin")).alias("path"))
-    label_fields = ["cost", "hops"] + (["path"] if with_paths else [])
-
-    labels = checkpointed(origins.select(*seed_cols).withColumn("fresh", F.lit(True)))
-    for r in range(1, max_rounds + 1):
-        frontier = labels.where("fresh")
-        ext = [
-            F.col("origin"),
-            F.col("dst").alias("node"),
-            (F.col("cost") + F.col("w")).alias("cost"),
-            (F.col("hops") + 1).alias("hops"),
-        ]
-        if with_paths:
-            ext.append(F.concat(F.col("path"), F.array(F.col("dst"))).alias("path"))
-        cand = frontier.join(edges, frontier["node"] == edges["src"]).select(*ext).withColumn("fresh", F.lit(True))
-        old = labels.withColumn("fresh", F.lit(False))
-        best = F.min(F.struct(*[F.col(c) for c in label_fields], F.col("fresh")))
-        merged = (
-            old.unionByName(cand)
-            .groupBy("origin", "node")
-            .agg(best.alias("b"))
-            .select("origin", "node", *[F.col("b").getField(c).alias(c) for c in label_fields + ["fresh"]])
-        )
-        # Cut lineage every round in the shared checkpoint folder.
-        labels = checkpointed(merged)
-        if labels.where("fresh").isEmpty():
-            _log_rounds(r)
-            return labels.drop("fresh")
-    raise SearchLimitReached(f"shortest-path search did not settle within {max_rounds} rounds")
+def _extended(front: DataFrame, links: DataFrame) -> DataFrame:
+    """Labels one edge further than ``front``, within the cost limit of their origin."""
+    cost = F.col("cost") + F.col("w")
+    return front.join(links, F.col("node") == F.col("src")).where(cost <= F.col("limit")).select(
+        "origin", F.col("dst").alias("node"), cost.alias("cost"), (F.col("hops") + 1).alias("hops"),
+        F.lit(True).alias("fresh"), F.lit(False).alias("wanted"), "limit",
+    )
 
 
 def shortest_path_labels(
-    edges: DataFrame,
-    origins: DataFrame,
-    with_paths: bool = True,
-    max_rounds: int = DEFAULT_MAX_ROUNDS,
-    broadcast_edges: int = DEFAULT_BROADCAST_EDGES,
-    origins_per_batch: int = DEFAULT_ORIGINS_PER_BATCH,
+    edges: DataFrame, origins: DataFrame, targets: DataFrame | None = None, max_rounds: int = DEFAULT_MAX_ROUNDS
 ) -> DataFrame:
-    """Least labels from every origin to every reachable node.
+    """Least (cost, hops) from every origin to every reachable node.
 
-    ``edges`` has (from_stop_id, to_stop_id, weight); ``origins`` a column
-    ``origin``.  Returns (origin, node, cost, hops[, path]).
+    ``edges`` has (from_stop_id, to_stop_id, weight); ``origins`` a column ``origin``.
+    ``targets (origin, node)`` names the only nodes that matter: nodes farther from an
+    origin than all of its targets then have no label.  Returns (origin, node, cost, hops).
     """
-    e = _edge_side(usable_edges(edges), broadcast_edges)
-    o = checkpointed(origins.select("origin").where(F.col("origin").isNotNull()).distinct())
-    n = o.count()
-    batches = max(1, math.ceil(n / origins_per_batch))
-    if batches == 1:
-        return _relax(o, e, with_paths, max_rounds)
-    parts = []
-    for b in range(batches):
-        part = o.where(F.pmod(F.xxhash64("origin"), F.lit(batches)) == b)
-        parts.append(_relax(part, e, with_paths, max_rounds))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    spark = edges.sparkSession
+    links = LoopState(spark).put(usable_edges(edges))
+    zero = {"cost": F.lit(0).cast("bigint"), "hops": F.lit(0), "fresh": F.lit(True), "wanted": F.lit(False)}
+    labels = origins.where(F.col("origin").isNotNull()).select("origin", F.col("origin").alias("node")).distinct()
+    labels = labels.withColumns(zero)
+    if targets is not None:
+        open_ends = {**zero, "cost": F.lit(NOT_REACHED), "fresh": F.lit(False), "wanted": F.lit(True)}
+        labels = _least_labels(labels.unionByName(targets.select("origin", "node").withColumns(open_ends)))
+    state = LoopState(spark)
+    labels = state.put(labels)
+    for _ in range(max_rounds):
+        front = labels.where("fresh")
+        if targets is None:
+            front = front.withColumn("limit", F.lit(NOT_REACHED))
+        else:
+            front = front.join(_cost_limits(labels), "origin")
+        reached = labels.withColumn("fresh", F.lit(False))
+        for _ in range(SEARCH_HOPS):
+            front = _extended(front, links)
+            reached = reached.unionByName(front.drop("limit"))
+        labels = state.put(_least_labels(reached))
+        if labels.where("fresh").isEmpty():
+            break
+    else:
+        raise SearchLimitReached(f"shortest-path search did not settle within {max_rounds} rounds")
+    found = labels.where(F.col("cost") < NOT_REACHED)
+    if targets is not None:
+        # A label beyond the limit may not be the least one.
+        found = found.join(_cost_limits(labels), "origin").where(F.col("cost") <= F.col("limit"))
+    return found.select("origin", "node", "cost", "hops")
+
+
+def least_paths(pairs: DataFrame, labels: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+    """The path behind the label of each ``(origin, destination)`` pair that has one.
+
+    Of several paths with the least cost and hops, the one with the least stop ids in
+    order.  They are equally long, so the least path of a node is the node followed by the
+    least path among its next stops.  Returns (origin, destination, path).
+    """
+    spark = labels.sparkSession
+    reached = labels.select("origin", F.col("node").alias("previous"), "cost", "hops")
+    steps = reached.join(usable_edges(edges), F.col("previous") == F.col("src")).select(
+        "origin", "previous", F.col("dst").alias("node"), (F.col("cost") + F.col("w")).alias("cost"), (F.col("hops") + 1).alias("hops")
+    )
+    fitting = LoopState(spark).put(steps.join(labels, ["origin", "node", "cost", "hops"]).select("origin", "node", "previous"))
+    ends = pairs.join(labels.select("origin", F.col("node").alias("destination")), ["origin", "destination"])
+    state = LoopState(spark)
+    walks = state.put(ends.select("origin", "destination", F.col("destination").alias("node"), F.array("destination").alias("path")))
+    for _ in range(max_rounds):
+        if walks.where(F.col("node") != F.col("origin")).isEmpty():
+            return walks.select("origin", "destination", "path")
+        for _ in range(WALK_HOPS):  # nothing precedes an origin, so finished paths stay as they are
+            walks = walks.join(fitting, ["origin", "node"], "left").select(
+                "origin", "destination", F.coalesce("previous", "node").alias("node"),
+                F.when(F.col("previous").isNull(), F.col("path")).otherwise(F.concat(F.array("previous"), "path")).alias("path"),
+            )
+        walks = state.put(walks.groupBy("origin", "destination", "node").agg(F.min("path").alias("path")))
+    raise SearchLimitReached(f"paths did not reach their origins within {max_rounds} rounds")
 
 
 def reversed_edges(edges: DataFrame) -> DataFrame:
@@ -167,18 +172,31 @@ def validate_requests(requests: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def route_requests_labels(checked: DataFrame, edges: DataFrame, with_paths: bool = True, **search) -> DataFrame:
-    """Valid requests joined to their least label (NULL label: no path)."""
+def connected_pairs(requests: DataFrame, edges: DataFrame) -> DataFrame:
+    """Distinct ``(origin, destination)`` pairs whose ends are linked at all, whatever the direction."""
+    pairs = requests.select("origin", "destination").distinct()
+    part = connected_components(usable_edges(edges).select(F.col("src").alias("a"), F.col("dst").alias("b")))
+    ends = pairs.join(part.select(F.col("node").alias("origin"), F.col("component").alias("from_part")), "origin", "left").join(
+        part.select(F.col("node").alias("destination"), F.col("component").alias("to_part")), "destination", "left"
+    )
+    linked = (F.col("from_part") == F.col("to_part")) | (F.col("origin") == F.col("destination"))
+    return ends.where(linked).select("origin", "destination")
+
+
+def solve_requests(checked: DataFrame, edges: DataFrame, with_paths: bool = True, **search) -> DataFrame:
+    """Valid requests with the cost, hops and (if asked for) path of their journey; NULL: no path."""
     valid = checked.where(F.col("status") == "valid").select("request_id", "origin", "destination")
-    labels = shortest_path_labels(edges, valid.select("origin"), with_paths=with_paths, **search)
-    lab = labels.withColumnRenamed("node", "destination")
-    return valid.join(lab, ["origin", "destination"], "left")
+    pairs = LoopState(edges.sparkSession).put(connected_pairs(valid, edges))
+    labels = shortest_path_labels(edges, pairs, pairs.withColumnRenamed("destination", "node"), **search)
+    solved = pairs.join(labels.withColumnRenamed("node", "destination"), ["origin", "destination"])
+    if with_paths:
+        solved = solved.join(least_paths(pairs, labels, edges, **search), ["origin", "destination"])
+    return valid.join(solved, ["origin", "destination"], "left")
 
 
 def shortest_paths(checked: DataFrame, edges: DataFrame, **search) -> DataFrame:
     """Fastest path of every valid request, or status ``no_path``."""
-    r = route_requests_labels(checked, edges, True, **search)
-    return r.select(
+    return solve_requests(checked, edges, **search).select(
         "request_id",
         "origin",
         "destination",
@@ -189,7 +207,7 @@ def shortest_paths(checked: DataFrame, edges: DataFrame, **search) -> DataFrame:
 
 def travel_times(checked: DataFrame, edges: DataFrame, **search) -> DataFrame:
     """Least total time and its least hop count for every valid request."""
-    r = route_requests_labels(checked, edges, True, **search)
+    r = solve_requests(checked, edges, with_paths=False, **search)
     return r.select("request_id", "origin", "destination", F.col("cost").alias("total_seconds"), "hops")
 
 
@@ -199,9 +217,7 @@ def _name_or_id(nodes: DataFrame, id_col: str, name_col: str) -> DataFrame:
 
 def answer_requests(checked: DataFrame, edges: DataFrame, nodes: DataFrame, **search) -> DataFrame:
     """Answer every request: status, path, total time, minutes, stop count and end names."""
-    solved = route_requests_labels(checked, edges, True, **search).select(
-        "request_id", "cost", "hops", "path"
-    )
+    solved = solve_requests(checked, edges, **search).select("request_id", "cost", "hops", "path")
     r = checked.select("request_id", "origin", "destination", "status").join(solved, "request_id", "left")
     status = (
         F.when(F.col("status") != "valid", F.col("status"))
@@ -268,13 +284,13 @@ def _source(edges: DataFrame, source: str, nodes: DataFrame | None) -> DataFrame
 
 def hops_from(edges: DataFrame, source: str, nodes: DataFrame | None = None, **search) -> DataFrame:
     """Least number of usable edges from ``source`` to every reachable node."""
-    lab = shortest_path_labels(unit_edges(edges), _source(edges, source, nodes), with_paths=False, **search)
+    lab = shortest_path_labels(unit_edges(edges), _source(edges, source, nodes), **search)
     return lab.select(F.col("node").alias("stop_id"), F.col("cost").cast("int").alias("hops"))
 
 
 def travel_times_from(edges: DataFrame, source: str, nodes: DataFrame | None = None, **search) -> DataFrame:
     """Least total weight from ``source`` to every reachable node."""
-    lab = shortest_path_labels(edges, _source(edges, source, nodes), with_paths=False, **search)
+    lab = shortest_path_labels(edges, _source(edges, source, nodes), **search)
     return lab.select(F.col("node").alias("stop_id"), F.col("cost").alias("seconds"))
 
 
@@ -321,7 +337,7 @@ def transfer_counts(answers: DataFrame, edges: DataFrame) -> DataFrame:
 
 def reachable_within(edges: DataFrame, origins: DataFrame, limits=(900, 1800, 3600), **search) -> DataFrame:
     """Per origin, how many nodes are reachable within each time limit, and at all."""
-    lab = shortest_path_labels(edges, origins, with_paths=False, **search)
+    lab = shortest_path_labels(edges, origins, **search)
     aggs = [F.count(F.when(F.col("cost") <= lim, 1)).alias(f"within_{lim // 60}") for lim in limits]
     return lab.groupBy("origin").agg(*aggs, F.count(F.lit(1)).alias("reachable"))
 
@@ -362,33 +378,14 @@ def stop_betweenness(answers: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def weakly_connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+def weakly_connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its component, ignoring direction.
 
-    Min-label propagation: each round a node takes the least label among itself
-    and its neighbours; only nodes whose label changed are propagated further.
     All edges count, NULL weights included.
     """
-    und = edges.select(F.col("from_stop_id").alias("a"), F.col("to_stop_id").alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull()
+    part = connected_components(edges.select(F.col("from_stop_id").alias("a"), F.col("to_stop_id").alias("b")))
+    labels = nodes.select(F.col("stop_id").alias("node")).distinct().join(part, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")
     )
-    links = checkpointed(und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
-    labels = checkpointed(nodes.select(F.col("stop_id").alias("node")).distinct().select(
-        "node", F.col("node").alias("label"), F.lit(True).alias("fresh")
-    ))
-    for _ in range(max_rounds):
-        frontier = labels.where("fresh").select(F.col("node").alias("a"), "label")
-        offers = frontier.join(links, "a").select(F.col("b").alias("node"), F.col("label").alias("offer"))
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        merged = labels.join(best, "node", "left").select(
-            "node",
-            F.when(F.col("offer") < F.col("label"), F.col("offer")).otherwise(F.col("label")).alias("label"),
-            F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("fresh"),
-        )
-        labels = checkpointed(merged)
-        if labels.where("fresh").isEmpty():
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-            return labels.join(sizes, "label").select(
-                F.col("node").alias("stop_id"), F.col("label").alias("component"), "component_size"
-            )
-    raise SearchLimitReached(f"component labels did not settle within {max_rounds} rounds")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("stop_id"), "component", "component_size")

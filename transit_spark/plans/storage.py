@@ -1,4 +1,4 @@
-"""Where jobs keep stored tables and how lineage is cut."""
+"""Where jobs keep stored tables."""
 
 from __future__ import annotations
 
@@ -6,18 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session for checkpoints and stored tables."""
-    sc = spark.sparkContext
-    d = sc.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-        if d:
-            sc.setCheckpointDir(d)
-    if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running stored-table jobs")
-    return d
+from transit_spark.operators.lineage import checkpoint_root
 
 
 def store_path(spark: SparkSession, *parts: str) -> str:
