@@ -10,7 +10,7 @@ from transit_spark.operators import quality as q
 from transit_spark.operators import schedule as sch
 from transit_spark.operators.routing import dedupe_requests
 from transit_spark.operators.segments import timed_stop_times
-from transit_spark.operators.timetable import current_timetable
+from transit_spark.operators.timetable import current_timetable, interpolate_times
 from transit_spark.plans.network import current_feed_segments
 from transit_spark.plans.storage import feed_key, store_path, write_table
 from transit_spark.sources.tables import TIMETABLE_TABLES, read_table, read_tables
@@ -165,3 +165,14 @@ def service_day_departures(spark: SparkSession, folder: str, date: str | None =
     if date is not None:
         active = active.where(F.col("service_date") == F.lit(date).cast("date"))
     return cal.service_day_departures(active, read_table(spark, folder, "trips", ["trip_id", "service_id"]), _current(spark, folder))
+
+
+def peak_trips_in_service(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vehicles each route needs on each date."""
+    trips = read_table(spark, folder, "trips", ["trip_id", "route_id", "service_id"])
+    return cal.peak_trips_in_service(active_service_dates(spark, folder), trips, trip_summaries(spark, folder))
+
+
+def interpolate_stop_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The current timetable with times filled in between timed calls."""
+    return interpolate_times(current_timetable(read_table(spark, folder, "stop_times", [*CALL_COLUMNS, "shape_dist_traveled"])))

@@ -213,3 +213,39 @@ NULL_PROFILE_SQL = "WITH p AS (" + "\nUNION ALL\n".join(
 
 HIGH_MISSING_COLUMNS_SQL = f"""WITH q AS ({NULL_PROFILE_SQL})
 SELECT table_name, column_name, missing_pct FROM q WHERE missing_pct > 10"""
+
+PEAK_TRIPS_IN_SERVICE_SQL = f"""WITH {CURRENT_CTE}, s AS ({_TRIP_SUMMARIES}), {_ACTIVE},
+r AS (
+  SELECT DISTINCT a.service_date, t.route_id, s.trip_id, s.first_departure_sec AS b, s.last_arrival_sec AS e
+  FROM s JOIN trips t ON t.trip_id = s.trip_id JOIN active a ON a.service_id = t.service_id WHERE s.run_sec > 0),
+m AS (
+  SELECT x.service_date, x.route_id, x.b, count(DISTINCT y.trip_id) AS n
+  FROM (SELECT DISTINCT service_date, route_id, b FROM r) x
+  JOIN r y ON x.service_date = y.service_date AND x.route_id IS NOT DISTINCT FROM y.route_id AND y.b <= x.b AND y.e > x.b
+  GROUP BY ALL),
+p AS (SELECT service_date, route_id, max(n) AS peak_trips, arg_min(b, (-n, b)) AS peak_start_sec FROM m GROUP BY ALL),
+c AS (SELECT service_date, route_id, count(*) AS trips FROM r GROUP BY ALL)
+SELECT p.service_date, p.route_id, c.trips, p.peak_trips, p.peak_start_sec
+FROM p JOIN c ON p.service_date = c.service_date AND p.route_id IS NOT DISTINCT FROM c.route_id"""
+
+# Each untimed call looks up its timed neighbours and the distances between them.
+INTERPOLATE_STOP_TIMES_SQL = f"""WITH {CURRENT_CTE},
+c AS (
+  SELECT trip_id, stop_sequence, stop_id, coalesce(arrival_time_sec, departure_time_sec) AS a,
+         coalesce(departure_time_sec, arrival_time_sec) AS d,
+         CASE WHEN isfinite(shape_dist_traveled) THEN shape_dist_traveled END AS x,
+         row_number() OVER (PARTITION BY trip_id ORDER BY stop_sequence) AS i FROM cur),
+g AS (
+  SELECT u.trip_id, u.i, max(b.i) FILTER (WHERE b.i < u.i) AS i0, min(b.i) FILTER (WHERE b.i > u.i) AS i1
+  FROM c u JOIN c b ON u.trip_id = b.trip_id AND b.a IS NOT NULL WHERE u.a IS NULL GROUP BY ALL),
+s AS (
+  SELECT g.trip_id, g.i, g.i0, g.i1, list(m.x ORDER BY m.i) AS xs
+  FROM g JOIN c m ON g.trip_id = m.trip_id AND m.i BETWEEN g.i0 AND g.i1 GROUP BY ALL),
+f AS (
+  SELECT s.trip_id, s.i, p.d + (n.a - p.d) * CASE
+      WHEN len(list_filter(xs, lambda v: v IS NULL)) = 0 AND xs = list_sort(xs) AND xs[-1] > xs[1]
+      THEN (xs[s.i - i0 + 1] - xs[1]) / (xs[-1] - xs[1]) ELSE (s.i - i0) / (i1 - i0) END AS t
+  FROM s JOIN c p ON p.trip_id = s.trip_id AND p.i = s.i0 JOIN c n ON n.trip_id = s.trip_id AND n.i = s.i1)
+SELECT c.trip_id, c.stop_sequence, c.stop_id, coalesce(c.a, f.t)::DOUBLE AS arrival_sec,
+       coalesce(c.d, f.t)::DOUBLE AS departure_sec, f.t IS NOT NULL AS filled
+FROM c LEFT JOIN f ON f.trip_id = c.trip_id AND f.i = c.i"""
