@@ -4,6 +4,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from transit_spark.plans import feed
 from transit_spark.sources import archives as ar
 from transit_spark.sources.feed_csv import parse_rows
 
@@ -56,11 +57,12 @@ def test_members_and_cells(spark):
 
 def test_missing_report_and_export_round_trip(spark, scratch):
     a = _archives(spark)
-    rep = {(r.archive, r.member, r.column_name): (r.missing_pct, r.flagged, r.status) for r in ar.missing_report(a).collect()}
+    members = ar.clean_members(a, scratch)
+    rep = {(r.archive, r.member, r.column_name): (r.missing_pct, r.flagged, r.status) for r in ar.missing_report(members).collect()}
     assert rep[("p/good.zip", "stops.txt", "stop_name")][0] == 100.0 / 3
     assert rep[("p/good.zip", "feed_info.txt", "feed_start_date")] == (None, False, "ok")
     assert rep[("p/bad.zip", None, None)] == (None, None, "bad_archive")
-    out = ar.export_clean_csv(a, scratch)
+    out = ar.written_files(members)
     files = {(r.archive, r.member): (r.file_name, r.rows, r.columns) for r in out.collect()}
     name, rows, cols = files[("p/good.zip", "stops.txt")]
     assert name == "stops_cleaned.csv" and rows == 3 and cols == 3
@@ -71,6 +73,42 @@ def test_missing_report_and_export_round_trip(spark, scratch):
     assert [[None if v == "" else v for v in r] for r in back] == [["007", 'Main, "North"', "2026-01-05"], ["A", None, None], ["B", " ", None]]
 
 
+def test_written_members_read_back_cell_for_cell(spark, scratch):
+    # Made-up members: one column with gaps, line ends inside fields, and names that point outside.
+    members = {"one.txt": 'note\nx\n\nNA\n"a\rb"\n" "\n', "sub/two.txt": 'a,b\n"1\n2",","\n,\n3\n', "../out.txt": "a\n1\n", "x..y.txt": "a\n1\n"}
+    a = spark.createDataFrame([("z/m.zip", _zip(members))], "path string, content binary")
+    files = {r.member: r for r in ar.written_files(ar.clean_members(a, scratch)).collect()}
+    assert {m: (r.file_name, r.rows, r.columns) for m, r in files.items()} == {
+        "one.txt": ("one_cleaned.csv", 5, 1), "sub/two.txt": ("sub/two_cleaned.csv", 3, 2)}
+    (folder,) = os.listdir(scratch)
+    back = {m: open(os.path.join(scratch, folder, r.file_name), "rb").read() for m, r in files.items()}
+    again = spark.createDataFrame([("z/m.zip", _zip(back))], "path string, content binary")
+    want = ar.read_feed_member(a).where(F.col("member").isin(*back)).collect()
+    assert want and sorted(want, key=str) == sorted(ar.read_feed_member(again).collect(), key=str)
+
+
+def test_folder_of_archives_becomes_tables_and_segments(spark, scratch):
+    # Two made-up feeds that share a trip id, one without trips, and a damaged file.
+    calls = "trip_id,stop_id,stop_sequence,arrival_time,departure_time\n007,A,1,08:00:00,08:00:10\n007,B,2,08:05:00,08:05:00\n,A,1,1:0:0,1:0:0\n,B,2,1:1:0,1:1:0\n"
+    feeds = {
+        "a.zip": _zip({"stop_times.txt": calls, "trips.txt": "route_id,trip_id,service_id,direction_id\nR1,007,S,1\nR1,,S,1\n", "stops.txt": "stop_id,stop_lat\n01,x\n02,4.5\n"}),
+        "b.zip": _zip({"stop_times.txt": calls.replace("08:05", "08:09"), "trips.txt": "trip_id,route_id,direction_id\n007,R2,up\n"}),
+        "c.zip": _zip({"stop_times.txt": calls}),
+        "d.zip": b"not an archive",
+    }
+    os.mkdir(f"{scratch}/landed")
+    for name, content in feeds.items():
+        with open(f"{scratch}/landed/{name}", "wb") as f:
+            f.write(content)
+    out = feed.build_segments_from_archives(spark, f"{scratch}/landed", f"{scratch}/tables")
+    got = sorted((os.path.basename(r.archive), *r[1:]) for r in out.collect())
+    assert got == [("a.zip", "007", "A", "B", 28810, 29100, 290, "R1", "S", 1), ("b.zip", "007", "A", "B", 28810, 29340, 530, "R2", None, None)]
+    stops = spark.read.parquet(f"{scratch}/tables/stops").orderBy("source_row").collect()
+    assert [(r.stop_id, r.stop_lat, r.source_row) for r in stops] == [("01", None, 1), ("02", 4.5, 2)]
+    (bad,) = spark.read.parquet(f"{scratch}/tables/unreadable").collect()
+    assert bad.archive.endswith("d.zip") and bad.status == "bad_archive"
+
+
 def test_archive_summary_and_copies(spark):
     got = {r.archive: r for r in ar.feed_archive_summary(_archives(spark)).collect()}
     g = got["p/good.zip"]

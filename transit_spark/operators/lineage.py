@@ -21,6 +21,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A path as Hadoop sees it, with the file system that holds it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Reliably checkpoint ``df`` in the session's checkpoint folder and return the copy.
 
@@ -55,5 +61,5 @@ class LoopState:
         return os.path.join(self._folder, str(step))
 
     def _drop(self, path: str) -> None:
-        place = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-        place.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        place, files = hadoop_path(self._spark, path)
+        files.delete(place, True)

@@ -1,35 +1,45 @@
 """Landed GTFS feed archives: listing, parsing, profiling and cleaned CSV copies.
 
 The ``feed_archives`` table holds one row per landed file (path, content, ...).
-Only the ZIP and CSV decoding runs in Python, inside ``mapInPandas`` tasks
-spread over archives; profiling, date rewriting, CSV encoding and writing are
-DataFrame operations.
+ZIP and CSV files are decoded and written in Python, inside ``mapInPandas`` tasks
+spread over archives; whatever concerns several archives or tables is a DataFrame
+operation.
 """
 
 from __future__ import annotations
 
-import os
+import csv
+import hashlib
+import io
+import re
 import uuid
+from collections import deque
+from itertools import batched
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transit_spark.functions.dates import iso_date_text
 from transit_spark.operators.lineage import checkpointed
 from transit_spark.sources.feed_csv import (
     BAD_MEMBER,
     UNREADABLE,
     BAD_ARCHIVE,
     cell_value,
+    iso_date,
     is_text_member,
     open_archive,
     parse_rows,
 )
+from transit_spark.sources.tables import TABLE_COLUMNS
 
 MEMBER_SCHEMA = "archive string, member string, bytes bigint, status string"
 CELL_SCHEMA = "archive string, member string, line bigint, col_idx int, column_name string, value string"
-HEADER_SCHEMA = "archive string, member string, col_idx int, column_name string, data_rows bigint, status string"
+PROFILE_SCHEMA = (
+    "archive string, member string, column_name string, missing bigint, data_rows bigint, file_name string, status string"
+)
+LINE_SCHEMA = "archive string, table string, line bigint, fields array<string>, status string"
 SUMMARY_SCHEMA = (
     "archive string, status string, members int, txt_members int, empty_members int, "
     "stops_rows bigint, trips_rows bigint, stop_times_rows bigint"
@@ -37,6 +47,8 @@ SUMMARY_SCHEMA = (
 
 # Cells per yielded chunk in the parsing tasks.
 CHUNK_CELLS = 200_000
+# Lines per yielded chunk when whole tables are read.
+CHUNK_LINES = 20_000
 
 
 def _spread(archives: DataFrame) -> DataFrame:
@@ -78,7 +90,7 @@ def _cells(batches):
                 try:
                     header, rows = parse_rows(z.read(info))
                 except UNREADABLE:
-                    continue  # member_headers reports it
+                    continue  # clean_members reports it
                 if not header:
                     continue
                 for line, fields in enumerate(rows, start=1):
@@ -101,164 +113,162 @@ def read_feed_member(archives: DataFrame) -> DataFrame:
     return member_cells(archives).select("archive", "member", "line", "column_name", "value")
 
 
-def _headers(batches):
-    cols = ["archive", "member", "col_idx", "column_name", "data_rows", "status"]
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            z = open_archive(content)
-            if z is None:
-                out.append((path, None, None, None, None, BAD_ARCHIVE))
-                continue
-            for info in z.infolist():
-                if not is_text_member(info.filename) or info.file_size == 0:
-                    continue
-                try:
-                    header, rows = parse_rows(z.read(info))
-                    n = sum(1 for _ in rows)
-                except UNREADABLE:
-                    out.append((path, info.filename, None, None, None, BAD_MEMBER))
-                    continue
-                for i, name in enumerate(header or []):
-                    out.append((path, info.filename, i, name, n, "ok"))
-        yield pd.DataFrame(out, columns=cols)
+def _is_safe(member: str) -> bool:
+    """Members that may become output paths: relative and without ``..`` anywhere."""
+    return not member.startswith(("/", "\\")) and ".." not in member
 
 
-def member_headers(archives: DataFrame) -> DataFrame:
-    """Header columns and data-line count of each member; a row per bad archive."""
-    return _spread(archives).mapInPandas(_headers, HEADER_SCHEMA)
+def _archive_folder(archive: str) -> str:
+    """A folder name per archive: its base name plus a short hash of the full path."""
+    base = re.sub(r"[^A-Za-z0-9._-]", "_", archive.rsplit("/", 1)[-1])
+    return f"{base}-{hashlib.sha256(archive.encode()).hexdigest()[:12]}"
+
+
+def _write_csv(target: str, name: str, rows) -> None:
+    """Write rows to ``target/name``.  The file appears whole, so a repeated task only replaces it."""
+    files, folder = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", target))
+    place = f"{folder}/{name}"
+    part = f"{place}.{uuid.uuid4().hex}"
+    files.create_dir(place.rsplit("/", 1)[0], recursive=True)
+    with io.TextIOWrapper(files.open_output_stream(part), encoding="utf-8", newline="") as out:
+        csv.writer(out, lineterminator="\r\n").writerows(rows)
+    files.move(part, place)
+
+
+def _clean_archive(path: str, content: bytes, target: str | None):
+    """Profile rows of one archive; with a target, its cleaned members are written on the way."""
+    z = open_archive(content)
+    if z is None:
+        yield path, None, None, None, None, None, BAD_ARCHIVE
+        return
+    for info in z.infolist():
+        member = info.filename
+        if not is_text_member(member) or info.file_size == 0:
+            continue
+        try:
+            header, lines = parse_rows(z.read(info))
+        except UNREADABLE:
+            yield path, member, None, None, None, None, BAD_MEMBER
+            continue
+        if not header:
+            continue
+        missing, count = [0] * len(header), 0
+        dates = [i for i, name in enumerate(header) if "date" in name.lower()]
+
+        def cleaned():
+            nonlocal count
+            yield header
+            for fields in lines:
+                row = [cell_value(fields[i]) if i < len(fields) else None for i in range(len(header))]
+                count += 1
+                for i, value in enumerate(row):
+                    missing[i] += value is None
+                for i in dates:
+                    row[i] = iso_date(row[i])
+                yield row
+
+        file_name = f"{member.removesuffix('.txt')}_cleaned.csv" if target and _is_safe(member) else None
+        try:
+            if file_name:
+                _write_csv(target, f"{_archive_folder(path)}/{file_name}", cleaned())
+            else:
+                deque(cleaned(), maxlen=0)
+        except csv.Error:
+            yield path, member, None, None, None, None, BAD_MEMBER
+            continue
+        for name, nulls in zip(header, missing):
+            yield path, member, name, nulls, count, file_name, "ok"
+
+
+def clean_members(archives: DataFrame, target: str | None = None) -> DataFrame:
+    """Profile every column of every text member and write the members as cleaned CSV.
+
+    Each archive is decoded once, by the task that also writes its files, as
+    ``<target>/<archive folder>/<member without .txt>_cleaned.csv``.  The target must be a
+    place that pyarrow can write to.  Unreadable archives and members have one row each.
+    """
+    columns = [field.split()[0] for field in PROFILE_SCHEMA.split(", ")]
 
+    def clean(batches):
+        for pdf in batches:
+            for path, content in zip(pdf["path"], pdf["content"]):
+                yield pd.DataFrame(list(_clean_archive(path, content, target)), columns=columns)
 
-def clean_cells(cells: DataFrame) -> DataFrame:
-    """Rewrite cells of columns whose lower-cased name contains ``date`` as ISO dates."""
-    is_date = F.lower(F.col("column_name")).contains("date")
-    return cells.withColumn("value", F.when(is_date, iso_date_text(F.col("value"))).otherwise(F.col("value")))
+    return checkpointed(_spread(archives).mapInPandas(clean, PROFILE_SCHEMA))
 
 
-def missing_report(archives: DataFrame) -> DataFrame:
-    """Percent missing per (archive, member, column), before dates are rewritten."""
-    heads = member_headers(archives)
-    nulls = (
-        member_cells(archives)
-        .where(F.col("value").isNull())
-        .groupBy("archive", "member", "col_idx")
-        .agg(F.count(F.lit(1)).alias("_nulls"))
-    )
-    ok = heads.where(F.col("status") == "ok").join(nulls, ["archive", "member", "col_idx"], "left")
-    pct = F.when(F.col("data_rows") > 0, F.coalesce("_nulls", F.lit(0)) * F.lit(100.0) / F.col("data_rows"))
-    ok = ok.select("archive", "member", "column_name", pct.alias("missing_pct"), "status")
-    bad = heads.where(F.col("status") != "ok").select(
-        "archive", "member", "column_name", F.lit(None).cast("double").alias("missing_pct"), "status"
-    )
-    out = ok.unionByName(bad)
-    return out.select(
-        "archive",
-        "member",
-        "column_name",
-        "missing_pct",
+def missing_report(members: DataFrame) -> DataFrame:
+    """Percent missing per (archive, member, column) of :func:`clean_members`, before dates are rewritten."""
+    percent = F.when(F.col("data_rows") > 0, F.col("missing") * F.lit(100.0) / F.col("data_rows"))
+    return members.withColumn("missing_pct", percent).select(
+        "archive", "member", "column_name", "missing_pct",
         F.when(F.col("status") == "ok", F.coalesce(F.col("missing_pct") > 10, F.lit(False))).alias("flagged"),
         "status",
     )
 
 
-def _csv_field(value):
-    needs = value.contains(",") | value.contains('"') | value.contains("\n") | value.contains("\r")
-    quoted = F.concat(F.lit('"'), F.regexp_replace(value, '"', '""'), F.lit('"'))
-    return F.coalesce(F.when(needs, quoted).otherwise(value), F.lit(""))
-
-
-def safe_member_column(member):
-    """Members that may become output paths: relative and without ``..`` anywhere."""
-    return member.isNotNull() & ~member.startswith("/") & ~member.startswith("\\") & ~member.contains("..")
-
+def written_files(members: DataFrame) -> DataFrame:
+    """One row per file that :func:`clean_members` wrote."""
+    return members.where(F.col("file_name").isNotNull()).groupBy("archive", "member", "file_name").agg(
+        F.max("data_rows").alias("rows"), F.count(F.lit(1)).cast("int").alias("columns")
+    )
 
-def cleaned_file_name(member) -> object:
-    """``x.txt`` -> ``x_cleaned.csv`` with folders kept."""
-    return F.concat(F.regexp_replace(member, r"\.txt$", ""), F.lit("_cleaned.csv"))
 
+def _table_lines(batches):
+    for pdf in batches:
+        for path, content in zip(pdf["path"], pdf["content"]):
+            for chunk in batched(_archive_lines(path, content), CHUNK_LINES):
+                yield pd.DataFrame(list(chunk), columns=["archive", "table", "line", "fields", "status"])
+
+
+def _archive_lines(path: str, content: bytes):
+    z = open_archive(content)
+    if z is None:
+        yield path, None, None, None, BAD_ARCHIVE
+        return
+    for table, columns in TABLE_COLUMNS.items():
+        if f"{table}.txt" not in z.NameToInfo:
+            continue
+        try:
+            header, lines = parse_rows(z.read(f"{table}.txt"))
+            places = [header.index(c) if c in header else None for c in columns] if header else []
+            for line, fields in enumerate(lines, start=1):
+                yield path, table, line, [cell_value(fields[i]) if i is not None and i < len(fields) else None for i in places], None
+        except UNREADABLE:
+            yield path, table, None, None, BAD_MEMBER
+
+
+def table_lines(archives: DataFrame) -> DataFrame:
+    """Every line of the members that hold timetable tables, its fields in the order of the stored columns.
+
+    An unreadable archive or member has a row with a ``status`` and no line.
+    """
+    return _spread(archives).mapInPandas(_table_lines, LINE_SCHEMA)
 
-def archive_folder(archive) -> object:
-    """A folder name per archive: its base name plus a short hash of the full path."""
-    base = F.regexp_replace(F.regexp_extract(archive, r"([^/]*)$", 1), r"[^A-Za-z0-9._-]", "_")
-    return F.concat(base, F.lit("-"), F.substring(F.sha2(archive, 256), 1, 12))
 
+def typed_table(lines: DataFrame, table: str) -> DataFrame:
+    """The rows of one table with their archive; values that do not fit their column's type become NULL."""
+    numbered = {"source_row": F.col("line")}
+    return lines.where((F.col("table") == table) & F.col("status").isNull()).select("archive", *[
+        numbered.get(name, F.get("fields", F.lit(i)).try_cast(kind)).alias(name)
+        for i, (name, kind) in enumerate(TABLE_COLUMNS[table].items())
+    ])
 
-def export_clean_csv(archives: DataFrame, target: str) -> DataFrame:
-    """Write each cleaned member as a headed CSV file and report what was written.
 
-    Lines are CSV-encoded in Spark, written with one file per member through a
-    partitioned text write, then each file is renamed to
-    ``<target>/<archive folder>/<member without .txt>_cleaned.csv``.
-    """
-    spark = archives.sparkSession
-    cells = clean_cells(member_cells(archives))
-    heads = member_headers(archives).where(F.col("status") == "ok")
-    heads = heads.where(safe_member_column(F.col("member")))
-    header_lines = heads.groupBy("archive", "member").agg(
-        F.array_sort(F.collect_list(F.struct("col_idx", "column_name"))).alias("_c"),
-        F.first("data_rows").alias("rows"),
-    )
-    header_text = header_lines.select(
-        "archive",
-        "member",
-        F.lit(0).cast("bigint").alias("line"),
-        F.concat_ws(",", F.transform("_c", lambda x: _csv_field(x.getField("column_name")))).alias("text"),
-    )
-    body = (
-        cells.join(heads.select("archive", "member").distinct(), ["archive", "member"], "left_semi")
-        .groupBy("archive", "member", "line")
-        .agg(F.array_sort(F.collect_list(F.struct("col_idx", "value"))).alias("_c"))
-        .select("archive", "member", "line", F.concat_ws(",", F.transform("_c", lambda x: _csv_field(x.getField("value")))).alias("text"))
-    )
-    lines = header_text.unionByName(body).withColumn("_key", F.sha2(F.concat_ws("\u0000", "archive", "member"), 256))
-    staging = os.path.join(target, f"_staging-{uuid.uuid4().hex}")
-    (
-        lines.repartition("_key")
-        .sortWithinPartitions("_key", "line")
-        .select("_key", "text")
-        .write.partitionBy("_key")
-        .mode("overwrite")
-        .text(staging)
-    )
-    report = checkpointed(header_lines.select(
-        "archive",
-        "member",
-        cleaned_file_name(F.col("member")).alias("file_name"),
-        "rows",
-        F.size("_c").alias("columns"),
-        F.sha2(F.concat_ws("\u0000", "archive", "member"), 256).alias("_key"),
-    ))
-    placed = report.select("_key", F.concat(archive_folder(F.col("archive")), F.lit("/"), "file_name").alias("place"))
-    _place_files(spark, staging, target, [(r["_key"], r["place"]) for r in placed.toLocalIterator()])
-    return report.drop("_key")
-
-
-def _place_files(spark, staging: str, target: str, moves) -> None:
-    """Rename each staged part file to its final name and drop the staging folder."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    Path = jvm.org.apache.hadoop.fs.Path
-    fs = Path(target).getFileSystem(conf)
-    for key, name in moves:
-        src_dir = Path(f"{staging}/_key={key}")
-        dest = Path(f"{target}/{name}")
-        if fs.exists(dest):
-            fs.delete(dest, False)
-        fs.mkdirs(dest.getParent())
-        parts = [s.getPath() for s in fs.listStatus(src_dir) if s.getPath().getName().startswith("part-")]
-        if parts and not fs.rename(parts[0], dest):
-            raise OSError(f"could not move a written file to {dest}")
-    fs.delete(Path(staging), True)
+def read_archive_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of ZIP files as archive rows."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").option("recursiveFileLookup", True)
+    return files.load(folder).withColumnRenamed("modificationTime", "modification_time")
 
 
 def feed_archive_summary(archives: DataFrame) -> DataFrame:
     """One line per archive: readability, member counts, core table rows and mirror copies."""
     summary = _spread(archives).mapInPandas(_summaries, SUMMARY_SCHEMA)
     digest = archives.select(F.col("path").alias("archive"), F.sha2("content", 256).alias("_h"))
-    groups = digest.groupBy("_h").agg(F.array_sort(F.collect_list("archive")).alias("_paths"))
-    copies = digest.join(groups, "_h").select(
-        "archive",
-        F.when(F.get("_paths", 0) == F.col("archive"), F.get("_paths", 1)).otherwise(F.get("_paths", 0)).alias("copy_of"),
+    least = digest.join(digest.groupBy("_h").agg(F.min("archive").alias("_least")), "_h")
+    second = least.where(F.col("archive") != F.col("_least")).groupBy("_h").agg(F.min("archive").alias("_second"))
+    copies = least.join(second, "_h", "left").select(
+        "archive", F.when(F.col("archive") == F.col("_least"), F.col("_second")).otherwise(F.col("_least")).alias("copy_of")
     )
     return summary.join(copies, "archive", "left")
 

@@ -9,7 +9,9 @@ DataFrame.
 from __future__ import annotations
 
 import csv
+import datetime
 import io
+import re
 import sys
 import zipfile
 import zlib
@@ -53,3 +55,13 @@ def parse_rows(data: bytes):
 
 def cell_value(text: str | None) -> str | None:
     return None if text is None or text in MISSING_TOKENS else text
+
+
+def iso_date(text: str | None) -> str | None:
+    """``YYYY-MM-DD`` for eight digits that form a real date, else None."""
+    if text is None or not re.fullmatch("[0-9]{8}", text):
+        return None
+    try:
+        return datetime.date(int(text[:4]), int(text[4:6]), int(text[6:])).isoformat()
+    except ValueError:
+        return None

@@ -11,10 +11,43 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transit_spark.operators.lineage import hadoop_path
+
 # The seven timetable tables of a feed, in the order they are profiled.
 TIMETABLE_TABLES = ("stops", "routes", "trips", "stop_times", "transfers", "calendar", "calendar_dates")
 
 
+# The stored columns of the tables that feed archives hold.
+TABLE_COLUMNS = {
+    "stops": {
+        "stop_id": "string", "stop_code": "string", "stop_name": "string", "stop_desc": "string", "stop_lat": "double",
+        "stop_lon": "double", "zone_id": "string", "location_type": "int", "parent_station": "string",
+        "wheelchair_boarding": "int", "platform_code": "string", "source_row": "bigint",
+    },
+    "routes": {
+        "route_id": "string", "agency_id": "string", "route_short_name": "string", "route_long_name": "string",
+        "route_desc": "string", "route_type": "int", "route_color": "string", "route_sort_order": "int",
+    },
+    "trips": {
+        "trip_id": "string", "route_id": "string", "service_id": "string", "trip_headsign": "string", "direction_id": "int",
+        "block_id": "string", "shape_id": "string", "wheelchair_accessible": "int",
+    },
+    "calendar": {
+        "service_id": "string", "monday": "int", "tuesday": "int", "wednesday": "int", "thursday": "int", "friday": "int",
+        "saturday": "int", "sunday": "int", "start_date": "string", "end_date": "string",
+    },
+    "transfers": {
+        "from_stop_id": "string", "to_stop_id": "string", "transfer_type": "int", "min_transfer_time": "bigint",
+        "source_row": "bigint",
+    },
+    "stop_times": {
+        "trip_id": "string", "arrival_time": "string", "departure_time": "string", "stop_id": "string",
+        "stop_sequence": "int", "stop_headsign": "string", "pickup_type": "int", "drop_off_type": "int", "timepoint": "int",
+        "shape_dist_traveled": "double", "loaded_at": "timestamp",
+    },
+}
+
+
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` in a feed folder."""
     return os.path.join(folder, f"{name}.parquet")
@@ -31,16 +64,14 @@ def read_tables(spark: SparkSession, folder: str, names=TIMETABLE_TABLES) -> dic
     out = {}
     for name in names:
         path = table_path(folder, name)
-        if _exists(spark, path):
+        if exists(spark, path):
             out[name] = spark.read.parquet(path)
     return out
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+def exists(spark: SparkSession, path: str) -> bool:
+    place, files = hadoop_path(spark, path)
+    return files.exists(place)
 
 
 # Columns of the GTFS tables that hold numbers; every other column stays text so
