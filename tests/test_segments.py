@@ -2,7 +2,7 @@ from pyspark.sql import functions as F
 
 from transit_spark.operators import network as net
 from transit_spark.operators import segments as seg
-from transit_spark.operators.timetable import latest_calls
+from transit_spark.operators.timetable import interpolate_times, latest_calls
 
 ST = "trip_id string, arrival_time string, departure_time string, stop_id string, stop_sequence int, loaded_at timestamp"
 TRIPS = "trip_id string, route_id string, service_id string, direction_id int"
@@ -116,3 +116,25 @@ def test_current_segments_share_one_exchange(spark, data_dir):
     trips = spark.read.parquet(os.path.join(folder, "trips.parquet"))
     plan = _plan(current_segments(st, trips))
     assert plan.count("hashpartitioning(trip_id") == 1
+
+
+def test_untimed_calls_between_timed_ones_get_times(spark):
+    # Made-up trips: D has usable distances, E a falling one, N none; S starts and ends untimed.
+    nan = float("nan")
+    calls = [
+        ("D", 1, 0, 100, 0.0), ("D", 2, None, None, 1.0), ("D", 3, None, None, 1.0), ("D", 4, 200, None, 4.0),
+        ("E", 1, 0, 0, 0.0), ("E", 2, None, None, 3.0), ("E", 3, None, None, 2.0), ("E", 9, 90, 95, 4.0),
+        ("N", 1, 0, 0, nan), ("N", 2, None, None, 3.0), ("N", 3, 10, 10, 9.0),
+        ("S", 1, None, None, 0.0), ("S", 2, None, 7, 1.0), ("S", 3, None, None, 2.0),
+    ]
+    table = spark.createDataFrame(
+        [(t, s, "X", a, d, x) for t, s, a, d, x in calls],
+        "trip_id string, stop_sequence int, stop_id string, arrival_time_sec bigint, departure_time_sec bigint, shape_dist_traveled double",
+    )
+    got = {(r.trip_id, r.stop_sequence): (r.arrival_sec, r.departure_sec, r.filled) for r in interpolate_times(table).collect()}
+    assert got == {
+        ("D", 1): (0, 100, False), ("D", 2): (125, 125, True), ("D", 3): (125, 125, True), ("D", 4): (200, 200, False),
+        ("E", 1): (0, 0, False), ("E", 2): (30, 30, True), ("E", 3): (60, 60, True), ("E", 9): (90, 95, False),
+        ("N", 1): (0, 0, False), ("N", 2): (5, 5, True), ("N", 3): (10, 10, False),
+        ("S", 1): (None, None, False), ("S", 2): (7, 7, False), ("S", 3): (None, None, False),
+    }

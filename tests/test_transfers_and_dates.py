@@ -1,6 +1,6 @@
 import datetime as dt
 
-from transit_spark.operators.calendar import service_day_departures
+from transit_spark.operators import calendar as cal
 from transit_spark.operators.routing import transfer_counts
 
 
@@ -25,5 +25,28 @@ def test_departures_count_once_a_date(spark):
     trips = spark.createDataFrame([("T1", "S1"), ("T1", "S2"), ("T1", "S1"), ("T2", "S1"), ("T3", "none")], "trip_id string, service_id string")
     calls = [("T1", "A", 100), ("T1", None, 200), ("T1", "B", None), ("T2", "A", 90000), ("T3", "A", 5), ("T9", "A", 6)]
     timetable = spark.createDataFrame(calls, "trip_id string, stop_id string, departure_time_sec long")
-    got = sorted(tuple(r) for r in service_day_departures(active, trips, timetable).collect())
+    got = sorted(tuple(r) for r in cal.service_day_departures(active, trips, timetable).collect())
     assert got == [(monday, "A", 2, 100, 90000), (tuesday, "A", 1, 100, 100)]
+
+
+def test_most_trips_under_way_at_once(spark):
+    # A made-up route: T2 starts as T1 ends, T3 overlaps both, T4 runs on another service and past midnight.
+    runs = spark.createDataFrame(
+        [("T1", 100, 200, 100), ("T2", 200, 300, 100), ("T3", 150, 250, 100), ("T4", 90000, 90100, 100), ("T5", 100, 100, 0), ("T6", None, 9, None)],
+        "trip_id string, first_departure_sec bigint, last_arrival_sec bigint, run_sec bigint",
+    )
+    trips = spark.createDataFrame(
+        [("T1", "R", "A"), ("T1", "R", "B"), ("T2", "R", "A"), ("T3", "R", "A"), ("T4", "R", "B"), ("T5", "R", "A"), ("T6", "R", "A"), ("T1", None, "B")],
+        "trip_id string, route_id string, service_id string",
+    )
+    active = spark.createDataFrame([("A", "1"), ("B", "1"), ("B", "2")], "service_id string, service_date string")
+    got = {tuple(r) for r in cal.peak_trips_in_service(active, trips, runs).collect()}
+    assert got == {("1", "R", 4, 2, 150), ("2", "R", 2, 1, 100), ("1", None, 1, 1, 100), ("2", None, 1, 1, 100)}
+
+
+def test_trips_count_once_a_date(spark):
+    trips = spark.createDataFrame([("T1", "A"), ("T1", "B"), ("T1", "A"), ("T2", "B"), (None, "A")], "trip_id string, service_id string")
+    active = spark.createDataFrame([("A", "1"), ("B", "1"), ("B", "2"), ("C", "3")], "service_id string, service_date string")
+    calls = spark.createDataFrame([("T2",), ("T2",), ("T9",)], "trip_id string")
+    got = {tuple(r) for r in cal.trips_per_service_date(active, trips, calls).collect()}
+    assert got == {("1", 2, 2, 1), ("2", 1, 2, 1), ("3", 1, 0, 0)}

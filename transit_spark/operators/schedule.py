@@ -159,10 +159,14 @@ def segment_duration_quantiles(segments: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
-def approx_trips_per_stop(stop_times: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact call count and a HyperLogLog estimate of distinct trips per stop."""
+def approx_trips_per_stop(stop_times: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Exact call count and a HyperLogLog estimate of distinct trips per stop.
+
+    With 2^14 buckets the estimate is off by less than 1% as a rule; the sketch of a stop
+    with few trips stays small.
+    """
     return stop_times.where(F.col("stop_id").isNotNull()).groupBy("stop_id").agg(
-        F.count(F.lit(1)).alias("calls"), F.approx_count_distinct("trip_id", rsd).alias("approx_trips")
+        F.count(F.lit(1)).alias("calls"), F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("trip_id", log_buckets)), F.lit(0)).alias("approx_trips")
     )
 
 

@@ -49,15 +49,16 @@ def time_text_seconds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_stop_times(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Check every call; store ``ok`` rows as the clean table and the rest in quarantine."""
+    """Check every call; store ``ok`` rows under ``table=clean`` and the rest under ``table=quarantine``."""
     target = target or store_path(spark, feed_key(folder), "stop_times_checked")
     checked = q.validate_stop_times(
         read_table(spark, folder, "stop_times"), read_table(spark, folder, "trips", ["trip_id"]),
         read_table(spark, folder, "stops", ["stop_id"]),
     )
-    stored = write_table(checked, f"{target}/all", partition_by=["status"])
-    write_table(stored.where(F.col("status") == "ok").drop("status"), f"{target}/clean")
-    write_table(stored.where(F.col("status") != "ok"), f"{target}/quarantine")
+    place = F.when(F.col("status") == "ok", F.lit("clean")).otherwise(F.lit("quarantine"))
+    checked = checked.withColumn("table", place)
+    checked.write.mode("overwrite").partitionBy("table").parquet(target)
+    stored = spark.read.schema(checked.schema).parquet(target)
     return stored.select("trip_id", "stop_sequence", "stop_id", "arrival_time", "departure_time", "loaded_at", "status")
 
 
