@@ -37,38 +37,32 @@ def test_base_scores_follow_their_definition(spark, corpus):
     assert sum(r[6] for r in got) > sum(r[5] for r in got)
 
 
+def _gram(text):
+    return int.from_bytes(text.encode()[-suffix_tree.LONGEST_CONTEXT - 1 :])
+
+
 def test_predictions_of_every_state_add_up_to_one(spark, corpus):
     docs = spark.createDataFrame(corpus, "doc_id long, text string").select("text", F.lit(True).alias("trains")).dropna()
-    tree = suffix_tree.grow_tree(suffix_tree.count_words(docs))
-    assert len(tree.levels) > 2
-    letters = [bytes([c]).decode("latin-1") for c in range(32, 127)]
-    for beginning in ("", "k", "kalo", "starenka", "zz"):
-        # All that may follow: a letter, any other byte, or the end of the word.
-        def chance(words):
-            return 10 ** tree.log10_words(pa.array(words))
-
-        whole = {w: _spelled_chances(tree, w) for w in [beginning + x for x in letters]}
-        total = sum(c[len(beginning)] for c in whole.values())
-        end = _spelled_chances(tree, beginning)[-1] if beginning else 10 ** tree.log10_stop()
-        assert 0.97 < total + end <= 1 + 1e-9
-        assert chance(["kalo"])[0] == pytest.approx(np.prod(_spelled_chances(tree, "kalo")))
+    grams = suffix_tree.count_grams(suffix_tree.count_words(docs)).select("gram", "n")
+    beginnings = [_gram(" " + b) for b in ("", "k", "kalo", "starenka", "zz")]
+    after = {b: [(b << 8 | s) & (1 << 56) - 1 for s in range(256)] for b in beginnings}
+    every = spark.createDataFrame([(g, 0) for listed in after.values() for g in listed], "gram long, n long")
+    lone = spark.createDataFrame([(s, 0) for s in range(256)], "gram long, n long")
+    chances = dict(map(tuple, suffix_tree.predict_grams(grams.union(every).union(lone).groupBy("gram").agg(F.sum("n").alias("n"))).collect()))
+    for listed in after.values():
+        assert sum(chances[g] for g in listed) == pytest.approx(1)
+    assert chances[_gram(" ka")] > 10 * chances[_gram(" kx")]
+    words = suffix_tree.spell_words(suffix_tree.count_words(docs))
+    key = int(suffix_tree.word_hashes(pa.array(["kalo"])).view(np.int64)[0])
+    spelled = words.where(F.col("word") == key).first().spelled
+    assert 10**spelled == pytest.approx(np.prod([chances[_gram(" kalo "[:i])] for i in range(2, 7)]))
 
 
-def _spelled_chances(tree, word):
-    """Chances of all symbols of a word, by walking from the longest state to the root."""
-    symbols = [suffix_tree.BEGIN, *word.encode(), suffix_tree.END if word else suffix_tree.STOP]
-    found = []
-    for i in range(1, len(symbols)):
-        chance, context = tree.root[symbols[i]], np.zeros(1, dtype=np.uint64)
-        for n, level in enumerate(tree.levels[:i], 1):
-            context = suffix_tree._mixed(context, np.array([symbols[i - n]]))
-            place = np.flatnonzero(level.contexts == context)
-            if not len(place):
-                break
-            pair = np.flatnonzero(level.pairs == suffix_tree._mixed(context, np.array([symbols[i]])))
-            chance = level.chances[pair[0]] if len(pair) else chance * level.left[place[0]]
-        found.append(chance)
-    return found
+def test_contexts_with_enough_cases_stay_however_large_the_corpus(spark):
+    rows = [("qzv", 40, 40), *[(a + b, 3_000_000, 1) for a in "abcd" for b in "efgh"]]
+    grams = suffix_tree.count_grams(spark.createDataFrame(rows, "word string, trained long, total long"))
+    chances = dict(map(tuple, suffix_tree.predict_grams(grams).collect()))
+    assert chances[_gram(" qzv")] > 0.8  # a share of 1e-6 of all letters, but always the same
 
 
 def test_empty_table(spark):

@@ -2,8 +2,8 @@
 
 The tree predicts the letters of each word, byte by byte, from those before it.  A state is
 a context, the last few bytes of the word so far; it exists where the next byte is spread
-measurably differently than after the next shorter context.  As a word's probability
-depends on the word alone, everything is learned from and computed for distinct words.
+measurably differently than after the next shorter context.  As a word's spelling is predicted
+from the word alone, it is learned from and computed for distinct words.
 
 A text's score takes all words never seen in training as one event.  Its probability is what
 the tree leaves for words outside the vocabulary.  Words that were seen have the mean of the
@@ -12,83 +12,35 @@ tree's prediction and their own share of the training words.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transit_spark.llm.words import split_words, sums, text_bytes, text_chunks, word_hashes
 from transit_spark.operators.lineage import checkpointed
 
-#: Symbols beside the 256 bytes: a word's beginning and end, and the end of a text.
-BEGIN, END, STOP, SYMBOLS = 256, 257, 258, 259
+#: A word's beginning and end, and the end of a text: bytes that no word contains.
+BORDER, STOP = 32, 10
+#: With the byte that follows, a context fits into one positive number.
 LONGEST_CONTEXT = 6
-#: A context has at least this share of all symbols before it; so each length has at most 1 / share contexts.
-LEAST_SHARE = 5e-6
+#: A context with fewer cases than this is no state.
+LEAST_CASES = 10
 #: How much better than its parent a context must predict what followed it, in nats over all its cases.
 LEAST_GAIN = 10.0
 #: A state's prediction counts as so many observations of its parent's.
 SMOOTHING = 4.0
-#: Words with at least this share of all tokens, no more than 1 / share, are looked up in every task.
+#: Keys with at least this share of all uses, no more than 1 / share, are looked up in every task.
 FREQUENT_SHARE = 1e-6
 WORDS_AT_ONCE = 100_000
 #: Weight of a seen word's own share; the tree's prediction has the rest.
 OWN_SHARE = 0.5
 
 
-@dataclass
-class Level:
-    """All contexts of one length, sorted, and what may follow them."""
-
-    contexts: np.ndarray
-    #: What is left of the parent's prediction for a symbol never seen here; 1 for a context that is no state.
-    left: np.ndarray
-    pairs: np.ndarray
-    chances: np.ndarray
-
-
-@dataclass
-class SuffixTree:
-    root: np.ndarray
-    levels: list[Level] = field(default_factory=list)
-
-    def log10_words(self, words: pa.Array) -> np.ndarray:
-        """The log10 probability of every word."""
-        symbols, starts = _spelled(words)
-        at = _predicted(starts)
-        chance = self.root[symbols[at]]
-        for n, (live, _, context) in enumerate(_contexts(symbols, starts, at, self.levels)):
-            level = self.levels[n]
-            place = _found(level.contexts, context)
-            pair = _found(level.pairs, _mixed(context, symbols[at[live]]))
-            new = chance[live] * level.left[place]
-            seen = pair >= 0
-            new[seen] = level.chances[pair[seen]]
-            chance[live] = np.where(place >= 0, new, chance[live])
-        each = np.zeros(len(symbols))
-        each[at] = np.log10(chance)
-        return sums(each, starts)
-
-    def log10_stop(self) -> float:
-        """The log10 probability that a text ends where a word could begin."""
-        chance, context = self.root[STOP], _mixed(np.zeros(1, dtype=np.uint64), np.array([BEGIN]))
-        if self.levels:
-            level = self.levels[0]
-            place, pair = _found(level.contexts, context)[0], _found(level.pairs, _mixed(context, np.array([STOP])))[0]
-            chance = level.chances[pair] if pair >= 0 else chance * (level.left[place] if place >= 0 else 1)
-        return float(np.log10(chance))
-
-
-def _mixed(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
-    x = (context + symbol.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
-    return x ^ (x >> np.uint64(29))
-
-
 def _found(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The place of every key in a sorted table, or -1."""
     if not len(table):
@@ -97,102 +49,69 @@ def _found(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[place] == keys, place, -1)
 
 
-def _spelled(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The symbols of all words, each with its beginning and end, and where each word's begin.
-
-    An empty word stands for the end of a text.
-    """
-    data, starts = text_bytes(words)
+def _framed(inside: np.ndarray, starts: np.ndarray, first, last) -> tuple[np.ndarray, np.ndarray]:
+    """Put ``first`` before and ``last`` behind each stretch of ``inside``."""
     wide = starts + 2 * np.arange(len(starts))
-    symbols = np.empty(wide[-1], dtype=np.int64)
-    inside = np.ones(wide[-1], dtype=bool)
-    inside[wide[:-1]] = inside[wide[1:] - 1] = False
-    symbols[inside] = data
-    symbols[wide[:-1]], symbols[wide[1:] - 1] = BEGIN, np.where(np.diff(starts) > 0, END, STOP)
-    return symbols, wide
+    framed, kept = np.empty(wide[-1], dtype=np.int64), np.ones(wide[-1], dtype=bool)
+    kept[wide[:-1]] = kept[wide[1:] - 1] = False
+    framed[kept] = inside
+    framed[wide[:-1]], framed[wide[1:] - 1] = first, last
+    return framed, wide
 
 
-def _predicted(starts: np.ndarray) -> np.ndarray:
-    keep = np.ones(starts[-1], dtype=bool)
-    keep[starts[:-1]] = False
-    return np.flatnonzero(keep)
+def spelled_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """What is predicted in each word, and where each word's part begins.
 
+    The lowest byte of a gram is the predicted one, the higher ones are those before it, back
+    to the word's beginning.  An empty word stands for the end of a text.
+    """
+    data, starts = text_bytes(words)
+    symbols, wide = _framed(data, starts, BORDER, np.where(np.diff(starts) > 0, BORDER, STOP))
+    room = np.arange(len(symbols)) - np.repeat(wide[:-1], np.diff(wide))
+    grams = symbols.copy()
+    for n in range(1, LONGEST_CONTEXT + 1):
+        grams[n:] |= np.where(room[n:] >= n, symbols[:-n] << (8 * n), 0)
+    return grams[room > 0], wide - np.arange(len(wide))
 
-def _contexts(symbols: np.ndarray, starts: np.ndarray, at: np.ndarray, known: list) -> Iterator[tuple]:
-    """For each length: which of the places ``at`` have a context of it, its parent and itself.
 
-    Only places whose next shorter context is known are followed further.
-    """
-    live = np.arange(len(at))
-    room = at - np.repeat(starts[:-1], np.diff(starts) - 1)
-    context = np.zeros(len(at), dtype=np.uint64)
-    for n in range(1, len(known) + 1):
-        longer = room[live] >= n
-        live, parent = live[longer], context[longer]
-        context = _mixed(parent, symbols[at[live] - n])
-        yield live, parent, context
-        table = known[n - 1].contexts if isinstance(known[n - 1], Level) else known[n - 1]
-        if table is not None:
-            follow = _found(table, context) >= 0
-            live, context = live[follow], context[follow]
-
-
-def _count_contexts(known: list[np.ndarray | None]):
-    """Counts what follows the contexts that are one longer than the known ones."""
+def count_grams(vocabulary: DataFrame) -> DataFrame:
+    """``(gram, n, total)`` of ``vocabulary (word, trained)``: cases in training, and in distinct words."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, WORDS_AT_ONCE):
                 part = batch.slice(first, WORDS_AT_ONCE)
-                symbols, starts = _spelled(part["word"])
-                at = _predicted(starts)
-                for live, parent, context in _contexts(symbols, starts, at, known):
-                    pass
-                weight = np.repeat(np.asarray(part["trained"]), np.diff(starts) - 1)[live]
-                _, where, which = np.unique(_mixed(context, symbols[at[live]]), return_index=True, return_inverse=True)
-                columns = [context[where].view(np.int64), parent[where].view(np.int64), symbols[at[live]][where]]
-                n = np.bincount(which, weights=weight, minlength=len(where)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, n)], ["context", "parent", "symbol", "n"])
+                grams, starts = spelled_grams(part["word"])
+                distinct, which = np.unique(grams, return_inverse=True)
+                n = np.bincount(which, weights=np.repeat(np.asarray(part["trained"]), np.diff(starts)), minlength=len(distinct))
+                columns = [distinct, n.astype(np.int64), np.bincount(which, minlength=len(distinct))]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["gram", "n", "total"])
 
-    return work
+    counted = vocabulary.select("word", "trained").mapInArrow(work, "gram long, n long, total long")
+    return counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
-def grow_tree(vocabulary: DataFrame) -> SuffixTree:
-    """Learn a tree from ``vocabulary (word, trained)``; the empty word counts ends of texts.
+def predict_grams(grams: DataFrame) -> DataFrame:
+    """``(gram, chance)``: how likely the last byte of each of ``grams (gram, n)`` is after its longest state.
 
-    Contexts are counted by length, each time only behind those that were frequent enough.
+    All contexts stay in tables, however many there are.  No context has more than 256 rows.
     """
-    words = vocabulary.where(F.col("trained") > 0).select("word", "trained")
-
-    def single(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SYMBOLS, dtype=np.int64)
-        for batch in batches:
-            symbols, starts = _spelled(batch["word"])
-            total += np.bincount(symbols, weights=np.repeat(np.asarray(batch["trained"]), np.diff(starts)), minlength=SYMBOLS).astype(np.int64)
-        yield pa.RecordBatch.from_pydict({"symbol": pa.array(np.arange(SYMBOLS)), "n": pa.array(total)})
-
-    counts = words.mapInArrow(single, "symbol long, n long").groupBy("symbol").agg(F.sum("n").alias("n")).toPandas()
-    root = np.zeros(SYMBOLS)
-    root[counts["symbol"]] = counts["n"]
-    root[BEGIN] = 0  # given, never predicted
-    total = root.sum()
-    root = (root + 0.5) / (total + 0.5 * SYMBOLS)
-    tree, least, known = SuffixTree(root), max(2, int(total * LEAST_SHARE)), [None]
-    parents: list[np.ndarray] = []
+    every = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    first = F.col("gram").bitwiseAND(F.lit(255)).alias("gram")
+    known = grams.groupBy(first).agg(((F.sum("n") + 0.5) / (every + 0.5 * 256)).alias("chance"))
+    same = Window.partitionBy(F.shiftright("gram", 8))
     for length in range(1, LONGEST_CONTEXT + 1):
-        found = words.mapInArrow(_count_contexts(known), "context long, parent long, symbol long, n long")
-        found = checkpointed(found.groupBy("context", "symbol").agg(F.first("parent").alias("parent"), F.sum("n").alias("n")))
-        often = found.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-        # Bounded by the least share of a context, whatever the corpus.
-        rows = _columns(found.join(often, "context").select("context", "parent", "symbol", "n", "total"))
-        if not len(rows["n"]):
-            break
-        level, above = _level(rows, tree.levels[-1] if length > 1 else None, root)
-        tree.levels.append(level)
-        parents.append(above)
-        known[-1:] = [level.contexts, None]
-    _prune(tree, parents)
-    return tree
+        inside = F.lit((1 << 8 * (length + 1)) - 1).cast("long")
+        cases = grams.groupBy(F.col("gram").bitwiseAND(inside).alias("gram")).agg(F.sum("n").alias("n"))
+        cases = cases.withColumn("shorter", F.col("gram").bitwiseAND(F.lit((1 << 8 * length) - 1).cast("long")))
+        cases = cases.join(known.select(F.col("gram").alias("shorter"), F.col("chance").alias("before")), "shorter")
+        better = F.col("n") * F.log(F.col("n") / F.col("before") + SMOOTHING)
+        cases = cases.select("gram", "n", "before", F.sum("n").over(same).alias("cases"), F.sum(better).over(same).alias("better"))
+        gain = F.col("better") - F.col("cases") * F.log(F.col("cases") + SMOOTHING)
+        chance = (F.col("n") + SMOOTHING * F.col("before")) / (F.col("cases") + SMOOTHING)
+        state = (F.col("cases") >= LEAST_CASES) & (gain >= LEAST_GAIN)
+        known = cases.select("gram", F.when(state, chance).otherwise(F.col("before")).alias("chance"))
+    return known
 
 
 def _columns(bounded: DataFrame) -> dict[str, np.ndarray]:
@@ -201,29 +120,58 @@ def _columns(bounded: DataFrame) -> dict[str, np.ndarray]:
     return {name: table[name].to_numpy() for name in table.column_names}
 
 
-def _level(rows: dict[str, np.ndarray], shorter: Level | None, root: np.ndarray) -> tuple[Level, np.ndarray]:
-    """Test all contexts of one length against their parents; also returns the parents."""
-    context, parent = (rows[c].view(np.uint64) for c in ("context", "parent"))
-    symbol, n = rows["symbol"], rows["n"].astype(float)
-    before = root[symbol] if shorter is None else shorter.chances[_found(shorter.pairs, _mixed(parent, symbol))]
-    contexts, where, which = np.unique(context, return_index=True, return_inverse=True)
-    total = rows["total"].astype(float)
-    chance = (n + SMOOTHING * before) / (total + SMOOTHING)
-    gain = np.bincount(which, weights=n * np.log(chance / before))
-    state = gain >= LEAST_GAIN
-    chance = np.where(state[which], chance, before)
-    pairs = _mixed(context, symbol)
-    order = np.argsort(pairs)
-    left = np.where(state, SMOOTHING / (total[where] + SMOOTHING), 1.0)
-    return Level(contexts, left, pairs[order], chance[order]), parent[where]
+def _with_sums(rows: DataFrame, cut: Callable, keep: str, table: DataFrame, names: list[str]) -> DataFrame:
+    """For each row, the sums of the figures ``names`` of ``table (key, total, ...)`` over its keys.
+
+    ``cut`` turns batches into columns, as ``keep`` describes them, all keys and where each
+    row's begin.  Frequent keys are looked up in every task.  Rare ones are joined by a
+    shuffle, which has no hot key as each of them is rare.
+    """
+    every = table.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+    often = F.col("total") >= max(1.0, every * FREQUENT_SHARE)
+    looked_up = _columns(table.where(often).select("key", *names))
+    order = np.argsort(looked_up["key"])
+    figures = np.stack([looked_up[c].astype(float)[order] for c in names])
+    frequent = rows.sparkSession.sparkContext.broadcast((looked_up["key"][order], figures))
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, figures = frequent.value
+        row = TaskContext.get().partitionId() << 36
+        for columns, keys, starts in cut(batches):
+            place = _found(known, keys)
+            rare = place < 0
+            bounds = np.concatenate([[0], np.cumsum(rare)])[starts]
+            found = dict(columns)
+            for name, figure in zip(names, figures, strict=True):
+                found[name] = pa.array(sums(np.where(rare, 0.0, figure[place]) if len(known) else np.zeros(len(keys)), starts))
+            found["row"] = pa.array(row + np.arange(len(starts) - 1))
+            found["rare"] = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(keys[rare], pa.int64()))
+            row += len(starts) - 1
+            yield pa.RecordBatch.from_pydict(found)
+
+    schema = ", ".join([keep, *[f"{name} double" for name in names], "row long, rare array<long>"])
+    summed = checkpointed(rows.mapInArrow(work, schema))
+    rare = summed.select("row", F.explode("rare").alias("key")).join(table.where(~often).select("key", *names), "key")
+    rare = rare.groupBy("row").agg(*[F.sum(name).alias(f"rare_{name}") for name in names])
+    kept = [c for c in summed.columns if c not in (*names, "row", "rare")]
+    added = [(F.col(name) + F.coalesce(f"rare_{name}", F.lit(0.0))).alias(name) for name in names]
+    return summed.drop("rare").join(rare, "row", "left").select(*kept, *added)
+
 
+def spell_words(vocabulary: DataFrame) -> DataFrame:
+    """``(word, trained, total, spelled)``: the hash and log10 probability of each of ``vocabulary (word, trained, total)``."""
+    grams = checkpointed(count_grams(vocabulary))
+    chances = predict_grams(grams).select("gram", F.log10("chance").alias("spelled"))
+    table = checkpointed(grams.join(chances, "gram").select(F.col("gram").alias("key"), "total", "spelled"))
 
-def _prune(tree: SuffixTree, parents: list[np.ndarray]) -> None:
-    """Drop contexts that are neither states nor lead to any."""
-    needed = np.zeros(0, dtype=np.uint64)
-    for level, above in zip(reversed(tree.levels), reversed(parents), strict=True):
-        keep = (level.left < 1) | np.isin(level.contexts, needed)
-        level.contexts, level.left, needed = level.contexts[keep], level.left[keep], above[keep]
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, WORDS_AT_ONCE):
+                part = batch.slice(first, WORDS_AT_ONCE)
+                hashes = pa.array(word_hashes(part["word"]).view(np.int64))
+                yield {"word": hashes, "trained": part["trained"], "total": part["total"]}, *spelled_grams(part["word"])
+
+    return _with_sums(vocabulary, cut, "word long, trained long, total long", table, ["spelled"])
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -247,6 +195,16 @@ def count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total"))
 
 
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and ends of the texts, and where each text's begin."""
+    words = split_words(pc.ascii_lower(texts))
+    end = word_hashes(pa.array([""])).view(np.int64)
+    tokens, wide = _framed(word_hashes(words.distinct).view(np.int64)[words.codes], words.starts, 0, end)
+    inside = np.ones(len(tokens), dtype=bool)
+    inside[wide[:-1]] = False
+    return tokens[inside], wide - np.arange(len(wide))
+
+
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
     """Score all of ``docs (doc_id, text)``, learning from those where ``held_out`` is false.
 
@@ -254,9 +212,6 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     seen in training), ``train_tokens``, ``base_score`` (log10 probability by single token
     counts, each raised by 0.1) and ``score`` (the model's log10 probability).  A
     NULL text is empty: its only token is the end.  Repeated rows are scored each.
-
-    Frequent words are looked up in every task.  Rare ones are joined by a shuffle, which
-    has no hot key as each of them is rare.
     """
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
@@ -264,80 +219,32 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
         (~held_out).alias("trains"),
     )
     vocabulary = checkpointed(count_words(texts.select("text", "trains")))
-    n, distinct, every = vocabulary.agg(
-        F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0), F.coalesce(F.sum("total"), F.lit(0))
-    ).first()
-    tree = grow_tree(vocabulary)
-
-    def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, batch.num_rows, WORDS_AT_ONCE):
-                part = batch.slice(first, WORDS_AT_ONCE)
-                trained = np.asarray(part["trained"])
-                base = np.log10((trained + 0.1) / (n + 0.1 * (distinct + 1)))
-                columns = [word_hashes(part["word"]).view(np.int64), base, 10 ** tree.log10_words(part["word"]), trained]
-                yield pa.RecordBatch.from_arrays(
-                    [*[pa.array(c) for c in columns], part["total"]], ["word", "base", "chance", "known", "total"]
-                )
-
-    rated = checkpointed(vocabulary.mapInArrow(rate, "word long, base double, spelled double, trained long, total long"))
-    inside = rated.where(F.col("trained") > 0).agg(F.sum("spelled")).first()[0] or 0.0
+    n, distinct = vocabulary.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0)).first()
+    rated = checkpointed(spell_words(vocabulary).withColumn("spelled", F.pow(F.lit(10.0), "spelled")))
+    seen = F.col("trained") > 0
+    inside = rated.where(seen).agg(F.sum("spelled")).first()[0] or 0.0
     outside = max(1 - inside, 1e-12) * (1 - OWN_SHARE if n else 1.0)
     mean = OWN_SHARE * F.col("trained") / max(n, 1) + (1 - OWN_SHARE) * F.col("spelled")
-    chance = F.log10(F.when(F.col("trained") > 0, mean).otherwise(outside))
-    rated = rated.select("word", "base", chance.alias("chance"), (F.col("trained") > 0).cast("long").alias("known"), "total")
-    often = F.col("total") >= max(1.0, every * FREQUENT_SHARE)
-    table = _columns(rated.where(often).select("word", "base", "chance", "known"))
-    keys = table["word"].view(np.uint64)
-    order = np.argsort(keys)
-    figures = np.stack([table[c].astype(float) for c in ("base", "chance", "known")])
-    frequent = docs.sparkSession.sparkContext.broadcast((keys[order], figures[:, order]))
-    stops = vocabulary.where(F.col("word") == "").agg(F.coalesce(F.sum("trained"), F.lit(0))).first()[0]
-    stop = float(np.log10((stops + 0.1) / (n + 0.1 * (distinct + 1))))
-    mean_stop = OWN_SHARE * stops / max(n, 1) + (1 - OWN_SHARE) * 10 ** tree.log10_stop()
-    stop_chance, stop_known = float(np.log10(mean_stop if stops else outside)), int(stops > 0)
-
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, figures = frequent.value
-        row = TaskContext.get().partitionId() << 36
+    table = rated.select(
+        F.col("word").alias("key"),
+        "total",
+        F.log10((F.col("trained") + 0.1) / (n + 0.1 * (distinct + 1))).alias("base_score"),
+        F.log10(F.when(seen, mean).otherwise(outside)).alias("score"),
+        seen.cast("double").alias("n_known"),
+    )
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for part in text_chunks(batches):
-            words = split_words(pc.ascii_lower(part["text"]))
-            hashes = word_hashes(words.distinct)
-            place = _found(keys, hashes)
-            own = np.where(place >= 0, figures[:, place] if len(keys) else np.zeros((3, 1)), 0.0)
-            base, chance, known = (sums(x[words.codes], words.starts) for x in own)
-            rare = place[words.codes] < 0
-            bounds = np.concatenate([[0], np.cumsum(rare)])[words.starts]
-            found = {
-                "row": pa.array(row + np.arange(part.num_rows)),
-                "doc_id": part["doc_id"],
-                "trains": part["trains"],
-                "n_tokens": pa.array(np.diff(words.starts) + 1),
-                "n_known": pa.array(np.rint(known).astype(np.int64) + stop_known),
-                "base_score": pa.array(base + stop),
-                "score": pa.array(chance + stop_chance),
-                "rare": pa.ListArray.from_arrays(
-                    pa.array(bounds.astype(np.int32)), pa.array(hashes.view(np.int64)[words.codes[rare]], pa.int64())
-                ),
-            }
-            row += part.num_rows
-            yield pa.RecordBatch.from_pydict(found)
+            tokens, starts = _tokens(part["text"])
+            yield {"doc_id": part["doc_id"], "trains": part["trains"], "n_tokens": pa.array(np.diff(starts))}, tokens, starts
 
-    schema = "row long, doc_id long, trains boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-    scored = checkpointed(texts.mapInArrow(score, schema))
-    rare = (
-        scored.select("row", F.explode("rare").alias("word"))
-        .join(rated.where(~often).select("word", "base", "chance", "known"), "word")
-        .groupBy("row")
-        .agg(F.sum("base").alias("base"), F.sum("chance").alias("chance"), F.sum("known").alias("known"))
-    )
-    return scored.drop("rare").join(rare, "row", "left").select(
+    scored = _with_sums(texts, cut, "doc_id long, trains boolean, n_tokens long", table, ["base_score", "score", "n_known"])
+    return scored.select(
         "doc_id",
         (~F.col("trains")).alias("held_out"),
         "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
+        F.round("n_known").cast("long").alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
-        (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"),
-        (F.col("score") + F.coalesce("chance", F.lit(0.0))).alias("score"),
+        "base_score",
+        "score",
     )
-
