@@ -65,6 +65,57 @@ def test_contexts_with_enough_cases_stay_however_large_the_corpus(spark):
     assert chances[_gram(" qzv")] > 0.8  # a share of 1e-6 of all letters, but always the same
 
 
+def test_order_of_words_counts(spark):
+    rng, rows = random.Random(4), []
+    for i in range(300):
+        rows.append((i, " ".join(rng.choice(["red wine", "old town", "deep sea", "so it goes", "so he went"]) for _ in range(20))))
+    rows += [(1000, "old town red wine so it goes so he went"), (1001, "town old wine red it so went so goes he")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r for r in suffix_tree.score_texts(docs, F.col("doc_id") >= 1000).collect()}
+    assert got[1000].base_score == pytest.approx(got[1001].base_score)
+    assert got[1000].score > got[1001].score + 5
+
+
+def test_next_words_chances_follow_their_definition(spark):
+    """All words after every run, by a plain walk through the counts of contexts."""
+    rng, texts = random.Random(7), []
+    for _ in range(200):
+        texts.append(" ".join(rng.choice(["a b c", "d b e", "a a", "c"]) for _ in range(9)))
+    alone = {"a": 0.3, "b": 0.2, "c": 0.2, "d": 0.1, "e": 0.1, "": 0.1}
+    key = {w: int(suffix_tree.word_hashes(pa.array([w])).view(np.int64)[0]) for w in alone}
+    words = spark.createDataFrame([(key[w], 100, p) for w, p in alone.items()], "key long, n long, chance double")
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    gains = {r.key: r.gain for r in suffix_tree.follow_words(docs, words).collect()}
+    cases = Counter()
+    for t in texts:
+        run = [None, *t.split(), ""]
+        cases.update((tuple(run[i - n : i]), run[i]) for n in (1, 2) for i in range(n, len(run)))
+
+    def wanted(context, word):
+        if not context:
+            return alone[word]
+        seen = {w: n for (c, w), n in cases.items() if c == context}
+        total, shorter = sum(seen.values()), {w: wanted(context[1:], w) for w in alone}
+        if total < suffix_tree.LEAST_CASES:
+            return shorter[word]
+        chance = {w: max(seen.get(w, 0) - 1, 0) / total + len(seen) / total * shorter[w] for w in alone}
+        gain = sum(n * math.log(chance[w] / shorter[w] if n > 1 else len(seen) / total) for w, n in seen.items())
+        return (chance if gain >= suffix_tree.LEAST_GAIN else shorter)[word]
+
+    for context in [(None,), ("b",), ("a", "b"), ("d", "b"), (None, "a"), ("c", "c")]:
+        got = {}
+        for word in alone:
+            tokens = np.array([key.get(w, 0) for w in (*context, word)])
+            found = 0.0
+            for n, (at, before, shorter) in enumerate(suffix_tree._runs(tokens, np.array([0, len(tokens)])), 1):
+                if len(at):
+                    keys = suffix_tree._mixed(before[-1:], n), suffix_tree._mixed(before[-1:], shorter[-1:])
+                    found += sum(gains.get(int(k[0]), 0.0) for k in keys)
+            got[word] = alone[word] * 10**found
+        assert got == pytest.approx({w: wanted(context, w) for w in alone})
+        assert sum(got.values()) == pytest.approx(1)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert suffix_tree.score_texts(docs, F.lit(False)).count() == 0

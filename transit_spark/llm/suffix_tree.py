@@ -1,13 +1,14 @@
-"""Scoring texts by a probabilistic suffix tree.
+"""Scoring texts by probabilistic suffix trees, of words and of their letters.
 
-The tree predicts the letters of each word, byte by byte, from those before it.  A state is
-a context, the last few bytes of the word so far; it exists where the next byte is spread
-measurably differently than after the next shorter context.  As a word's spelling is predicted
-from the word alone, it is learned from and computed for distinct words.
+Each word is predicted from the longest known run of words before it.  A state is a context,
+the last few words; it exists where the next word is spread measurably differently than after
+the next shorter context.  A text's beginning and end count as words.
 
-A text's score takes all words never seen in training as one event.  Its probability is what
-the tree leaves for words outside the vocabulary.  Words that were seen have the mean of the
-tree's prediction and their own share of the training words.
+Without any context, a word is predicted by its letters, byte by byte, in the same way.  As
+that depends on the word alone, it is learned from and computed for distinct words.  All words
+never seen in training are one event.  Its probability is what the letters leave for words
+outside the vocabulary.  Words that were seen have the mean of the letters' prediction and
+their own share of the training words.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from transit_spark.operators.lineage import checkpointed
 BORDER, STOP = 32, 10
 #: With the byte that follows, a context fits into one positive number.
 LONGEST_CONTEXT = 6
+#: The most words that predict the next one.
+LONGEST_RUN = 2
 #: A context with fewer cases than this is no state.
 LEAST_CASES = 10
 #: How much better than its parent a context must predict what followed it, in nats over all its cases.
@@ -37,6 +40,8 @@ SMOOTHING = 4.0
 #: Keys with at least this share of all uses, no more than 1 / share, are looked up in every task.
 FREQUENT_SHARE = 1e-6
 WORDS_AT_ONCE = 100_000
+#: Bits in a set of marks, a power of two.  More keys than fit only let more rows through to the exact tables.
+MARKS = 1 << 27
 #: Weight of a seen word's own share; the tree's prediction has the rest.
 OWN_SHARE = 0.5
 
@@ -196,13 +201,112 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words and ends of the texts, and where each text's begin."""
+    """The hashes of all words of the texts between a beginning and an end, and where each text's begin."""
     words = split_words(pc.ascii_lower(texts))
     end = word_hashes(pa.array([""])).view(np.int64)
-    tokens, wide = _framed(word_hashes(words.distinct).view(np.int64)[words.codes], words.starts, 0, end)
-    inside = np.ones(len(tokens), dtype=bool)
-    inside[wide[:-1]] = False
-    return tokens[inside], wide - np.arange(len(wide))
+    return _framed(word_hashes(words.distinct).view(np.int64)[words.codes], words.starts, 0, end)
+
+
+def _mixed(context: np.ndarray, run: np.ndarray | int) -> np.ndarray:
+    x = (context.view(np.uint64) ^ np.uint64(0x632BE59BD9B4E019)) * np.uint64(0x9E3779B97F4A7C15)
+    x = ((x ^ (x >> np.uint64(32))) + np.asarray(run).astype(np.int64).view(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    return (x ^ (x >> np.uint64(32))).view(np.int64)
+
+
+def _runs(tokens: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length of context: places that have one, the context, and the run that is one word shorter.
+
+    A run is a predicted word with those before it.  Mixing a context with the shorter run
+    gives the key of the whole run.
+    """
+    room = np.arange(len(tokens)) - np.repeat(starts[:-1], np.diff(starts))
+    runs = tokens
+    for length in range(1, LONGEST_RUN + 1):
+        at = np.flatnonzero(room >= length)
+        context, shorter = runs[at - 1], runs[at]
+        yield at, context, shorter
+        runs = np.zeros_like(tokens)
+        runs[at] = _mixed(context, shorter)
+
+
+def _marks(keys: DataFrame) -> np.ndarray:
+    """A set of bits, of fixed size, in which every ``key`` has its own or shares one."""
+    bit = F.col("key").bitwiseAND(F.lit(MARKS - 1).cast("long"))
+    place, one = F.shiftright(bit, 6), F.expr("shiftleft(1L, cast(key & 63 as int))")
+    found = _columns(keys.groupBy(place.alias("place")).agg(F.bit_or(one).alias("bits")))
+    marks = np.zeros(MARKS // 64, dtype=np.int64)
+    marks[found["place"]] = found["bits"]
+    return marks
+
+
+def _marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    bit = keys & (MARKS - 1)
+    return (marks[bit >> 6] >> (bit & 63)) & 1 > 0
+
+
+def _with_run_keys(rows: DataFrame) -> DataFrame:
+    """Add the ``key`` of each run to ``rows (context, shorter, n, chance)``."""
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _mixed(np.asarray(batch["context"]), np.asarray(batch["shorter"]))
+            yield batch.append_column("key", pa.array(keys))
+
+    return rows.mapInArrow(work, ", ".join([*[f"{n} {t}" for n, t in rows.dtypes], "key long"]))
+
+
+def follow_words(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Learn from ``texts (text)`` which word follows which, beyond the chances of ``words (key, n, chance)``.
+
+    Returns ``(key, total, gain)``.  The log10 probability of a word in its text is that of the
+    word alone, and the gains of all its contexts and runs that are listed.
+
+    A state gives one case of each word that followed to the shorter context's prediction.  So
+    a run seen once is predicted like one never seen, and such runs are only counted.
+    """
+    spark, known, found = texts.sparkSession, words, []
+    start = spark.createDataFrame([(0, LEAST_CASES)], "key long, n long")  # the beginning of a text
+    contexts = words.select("key", "n").union(start)
+    for length in range(1, LONGEST_RUN + 1):
+        marks = spark.sparkContext.broadcast(_marks(contexts.where(F.col("n") >= LEAST_CASES).select("key")))
+
+        def count(batches: Iterable[pa.RecordBatch], length=length, marks=marks) -> Iterator[pa.RecordBatch]:
+            for part in text_chunks(batches):
+                *_, (_, context, shorter) = (r for n, r in enumerate(_runs(*_tokens(part["text"]))) if n < length)
+                often = _marked(marks.value, context)
+                context, shorter = context[often], shorter[often]
+                _, where, n = np.unique(_mixed(context, shorter), return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (context[where], shorter[where], n)], ["context", "shorter", "n"])
+
+        runs = texts.select("text").mapInArrow(count, "context long, shorter long, n long")
+        runs = runs.groupBy("context", "shorter").agg(F.sum("n").alias("n"))
+        repeated = F.when(F.col("n") > 1, F.col("shorter")).alias("shorter")
+        runs = checkpointed(runs.groupBy("context", repeated).agg(F.sum("n").alias("n"), F.count("*").alias("kinds")))
+        cases = runs.groupBy("context").agg(F.sum("n").alias("cases"), F.sum("kinds").alias("kinds"))
+        cases = cases.where(F.col("cases") >= LEAST_CASES).withColumn("left", F.col("kinds") / F.col("cases"))
+        before = known.select("key", F.col("chance").alias("before"))
+        # Single runs have no shorter one to look up; by their contexts they spread over all tasks.
+        runs = runs.drop("kinds").join(cases, "context").withColumn("key", F.coalesce("shorter", "context"))
+        runs = runs.join(before, "key", "left").withColumn("before", F.when(F.col("shorter").isNotNull(), F.col("before")))
+        chance = (F.col("n") - 1) / F.col("cases") + F.col("left") * F.col("before")
+        runs = runs.withColumn("chance", chance)
+        runs = checkpointed(runs.select("context", "shorter", "n", "cases", "left", "before", "chance"))
+        better = F.col("n") * F.log(F.coalesce(F.col("chance") / F.col("before"), "left"))
+        states = runs.groupBy("context").agg(F.sum(better).alias("better"), F.first("left").alias("left"), F.first("cases").alias("total"))
+        states = checkpointed(states.where(F.col("better") >= LEAST_GAIN).drop("better"))
+        state = states.select("context", F.lit(True).alias("state"))
+        runs = runs.where(F.col("shorter").isNotNull()).join(state, "context", "left")
+        gain = F.when(F.col("state"), F.log10(F.col("chance") / F.col("before") / F.col("left")))
+        chance = F.when(F.col("state"), F.col("chance")).otherwise(F.col("before"))
+        known = checkpointed(_with_run_keys(runs.select("context", "shorter", "n", chance.alias("chance"), gain.alias("gain"))))
+        contexts = known
+        alone = states.select("context", F.lit(length).cast("long").alias("shorter"), "total", F.log10("left").alias("gain"))
+        found += [_with_run_keys(alone).select("key", "total", "gain")]
+        found += [known.where(F.col("gain").isNotNull()).select("key", F.col("n").alias("total"), "gain")]
+    every = found[0]
+    for more in found[1:]:
+        every = every.union(more)
+    return checkpointed(every)
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
@@ -232,11 +336,27 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
         F.log10(F.when(seen, mean).otherwise(outside)).alias("score"),
         seen.cast("double").alias("n_known"),
     )
+    words = rated.where(seen).select(F.col("word").alias("key"), F.col("trained").alias("n"), mean.alias("chance"))
+    follows = follow_words(texts.where("trains"), words)
+    marks = docs.sparkSession.sparkContext.broadcast(_marks(follows))
+    none = F.lit(0.0)
+    table = table.union(follows.select("key", "total", none, "gain", none))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for part in text_chunks(batches):
             tokens, starts = _tokens(part["text"])
-            yield {"doc_id": part["doc_id"], "trains": part["trains"], "n_tokens": pa.array(np.diff(starts))}, tokens, starts
+            inside = np.ones(len(tokens), dtype=bool)
+            inside[starts[:-1]] = False
+            places, keys = [np.flatnonzero(inside)], [tokens[inside]]
+            for length, (at, context, shorter) in enumerate(_runs(tokens, starts), 1):
+                for key in (_mixed(context, length), _mixed(context, shorter)):
+                    listed = _marked(marks.value, key)
+                    places.append(at[listed])
+                    keys.append(key[listed])
+            place = np.concatenate(places)
+            order = np.argsort(place, kind="stable")
+            columns = {"doc_id": part["doc_id"], "trains": part["trains"], "n_tokens": pa.array(np.diff(starts) - 1)}
+            yield columns, np.concatenate(keys)[order], np.searchsorted(place[order], starts)
 
     scored = _with_sums(texts, cut, "doc_id long, trains boolean, n_tokens long", table, ["base_score", "score", "n_known"])
     return scored.select(
