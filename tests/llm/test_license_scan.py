@@ -68,5 +68,20 @@ def test_cosines_match_all_pairs(files):
     assert got == pytest.approx(wanted, abs=1e-6)
 
 
+def test_every_licence_is_nearest_to_itself(spark):
+    rows = [(f"{n}/notice.py", name, f"# {text}") for n, (name, text) in enumerate(scan.NOTICES)]
+    rows += [(f"{name}/LICENSE", name, f"Copyright (c) 2020 A. Writer. All rights reserved.\n\n{text}") for name, text in scan.TEXTS]
+    rows += [(f"plain/{n}.txt", None, "the of and to this is in a work of the public") for n in range(300)]
+    files = spark.createDataFrame([(n, p, t) for n, (p, _, t) in enumerate(rows)], "file_id long, path string, text string")
+    got = {r.path: r.license for r in scan.scan_licences(files).collect()}
+    assert got == {path: name for path, name, _ in rows}
+
+
+def test_reserved_rights_stop_inheritance(spark):
+    rows = [(1, "LICENSE", "MIT License"), (2, "a.py", "code\n# Copyright 2020 A. Writer, all rights reserved."), (3, "b.py", "code")]
+    got = scan.scan_licences(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()
+    assert {r.file_id: (r.license, r.inherited) for r in got} == {1: ("MIT", False), 2: (scan.RESERVED, False), 3: ("MIT", True)}
+
+
 def test_empty_table(files):
     assert scan.scan_licences(files.where("false")).count() == 0

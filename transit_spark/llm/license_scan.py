@@ -3,28 +3,52 @@
 from __future__ import annotations
 
 import math
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transit_spark.operators.lineage import checkpointed
 
-#: Short notices by which licences are usually named, with their SPDX identifiers.
+#: What stands for a reservation of all rights, which is no licence but keeps a folder's from applying.
+RESERVED = "LicenseRef-All-Rights-Reserved"
+_GNU = [("GPL", "General", "2.0 3.0"), ("LGPL", "Lesser General", "2.1 3.0"), ("AGPL", "Affero General", "3.0")]
+_CREATIVE = ["BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"]
+_TAGGED = ["Apache-2.0", "MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "CC0-1.0", "Unlicense"]
+#: Short notices and headings by which licences are usually named, with their SPDX identifiers.
 NOTICES = [
+    (RESERVED, "All rights reserved."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+    ("Apache-2.0", "Apache License"),
     ("MIT", "Released under the MIT License"),
-    ("MIT", "SPDX-License-Identifier: MIT"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "SPDX-License-Identifier: GPL-3.0"),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("MIT", "MIT License"),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy"),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License"),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License"),
+    ("ISC", "Released under the ISC License"),
     ("MPL-2.0", "Subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *[(name, f"SPDX-License-Identifier: {name}") for name in _TAGGED],
 ]
+for _short, _long, _versions in _GNU:
+    for _version in _versions.split():
+        _name, _plain = f"{_short}-{_version}", _version.removesuffix(".0")
+        NOTICES += [
+            (_name, f"This work is licensed under the GNU {_long} Public License, version {_plain}"),
+            (_name, f"Licensed under the GNU {_long} Public License, version {_plain}"),
+            (_name, f"GNU {_long} Public License version {_plain}"),
+            *[(_name, f"SPDX-License-Identifier: {_name}{end}") for end in ("", "-only", "-or-later")],
+        ]
+for _terms in _CREATIVE:
+    NOTICES += [(f"CC-{_terms}-4.0", f"{start} CC {_terms} 4.0") for start in ("Licensed under", "SPDX-License-Identifier:")]
+#: Whole licences, with which licence files are compared.
+TEXTS = [(path.name.removesuffix(".txt"), path.read_text()) for path in sorted((Path(__file__).parent / "licences").glob("*.txt"))]
 #: The name, without its folders, of a file that speaks for its whole folder.
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([-._].*)?$"
+#: Lines, and reservations within them: names and years around one do not count.
+UNIT_ENDS = r"(?i)\n|(?=\ball rights reserved\b)|(?<=\ball rights reserved\b)"
 LEAST_COSINE = 0.7
 
 
@@ -70,12 +94,13 @@ def own_licences(files: DataFrame, templates: list[tuple[str, str]], least: floa
 
     Notices are searched in every line, and a licence file is also compared as a whole.
     Returns ``file_id``, ``license`` and ``cosine`` for files that come as close as ``least``;
-    of equally near templates the licence with the least name counts.
+    of equally near templates the licence with the least name counts.  A reservation counts
+    only where no licence is named, as many licences have one above them.
     """
     spark = files.sparkSession
     rarity, unseen, vectors = _template_weights(spark, files, templates)
     telling = F.array(*[F.lit(w) for w in _telling_words(vectors, rarity, least)])
-    lines = F.split("text", "\n")
+    lines = F.split("text", UNIT_ENDS)
     units = F.when(_file_name(F.col("path")).rlike(LICENCE_FILE), F.concat(F.array("text"), lines)).otherwise(lines)
     near = (
         files.select("file_id", F.posexplode(units).alias("unit", "line"))
@@ -97,7 +122,12 @@ def own_licences(files: DataFrame, templates: list[tuple[str, str]], least: floa
         .select("file_id", "license", F.round(F.col("product") / F.col("length"), 9).alias("cosine"))
         .where(F.col("cosine") >= least)
     )
-    best = F.min(F.struct((-F.col("cosine")).alias("far"), "license")).alias("best")
+    return _nearest(cosines)
+
+
+def _nearest(cosines: DataFrame) -> DataFrame:
+    reserved = (F.col("license") == RESERVED).alias("reserved")
+    best = F.min(F.struct(reserved, (-F.col("cosine")).alias("far"), "license")).alias("best")
     return cosines.groupBy("file_id").agg(best).select("file_id", "best.license", (-F.col("best.far")).alias("cosine"))
 
 
@@ -121,7 +151,11 @@ def scan_licences(files: DataFrame, templates: list[tuple[str, str]] | None = No
     that repeat a ``file_id`` share what was found for any of them.  Other columns are left out.
     """
     files = files.select("file_id", F.col("path").cast("string").alias("path"), F.col("text").cast("string").alias("text"))
-    own = checkpointed(own_licences(files, NOTICES if templates is None else templates, least))
+    own = own_licences(files, NOTICES if templates is None else templates, least)
+    if templates is None:
+        whole = files.where(_file_name(F.col("path")).rlike(LICENCE_FILE))
+        own = _nearest(own.union(own_licences(whole, TEXTS, least)))
+    own = checkpointed(own)
     known = files.select("file_id", "path", _folder(F.col("path")).alias("folder")).join(own, "file_id", "left")
     speaking = F.col("license").isNotNull() & _file_name(F.col("path")).rlike(LICENCE_FILE)
     granted = known.where(speaking).groupBy("folder").agg(F.min_by("license", "path").alias("granted"))
