@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from transit_spark.llm import (
     decontamination,
+    fill_in_middle,
     language_id,
     packing,
     quality_rules,
@@ -91,3 +92,8 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document is; a tenth of the documents is never learned from."""
     return suffix_tree.score_texts(_table(spark, folder, "documents"), fold(10) == 0)
+
+
+def rearranged_document_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training and restore it, as check values."""
+    return fill_in_middle.digests(fill_in_middle.fill_in_middle(_table(spark, folder, "documents")))
