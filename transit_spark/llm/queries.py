@@ -18,6 +18,7 @@ from transit_spark.llm import (
     token_counts,
     token_records,
     toxicity,
+    web_archives,
 )
 from transit_spark.llm.tokens import tokenizer_path
 from transit_spark.plans.storage import store_path
@@ -97,3 +98,16 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def rearranged_document_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Rearrange every document for fill-in-the-middle training and restore it, as check values."""
     return fill_in_middle.digests(fill_in_middle.fill_in_middle(_table(spark, folder, "documents")))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all web pages, each payload once, and list the records read back from the archives."""
+    target = store_path(spark, "web_archives", uuid4().hex)
+    stretches = web_archives.read_archives(web_archives.write_archives(_table(spark, folder, "pages"), target))
+    return stretches.where("damage IS NULL").select(
+        web_archives.page_number("record_id").alias("page_id"),
+        "payload_bytes",
+        F.regexp_replace("payload_digest", "^sha256:", "").alias("payload_digest"),
+        "record_type",
+        web_archives.page_number("refers_to").alias("refers_to"),
+    )

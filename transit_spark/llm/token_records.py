@@ -11,18 +11,17 @@ of the record and number of tokens, 8 bytes each.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transit_spark.llm.files import opened
 from transit_spark.llm.tokens import encoder
 from transit_spark.llm.words import text_chunks
 
@@ -60,10 +59,6 @@ def unframed(record: memoryview) -> tuple[int, np.ndarray]:
     return int.from_bytes(payload[:8], "little", signed=True), np.frombuffer(payload[12:], dtype=f"<u{width}").astype("<u4")
 
 
-def _opened(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^(file:)?/+", "file:///", path))
-
-
 def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1) -> DataFrame:
     """Write the token ids of ``docs (doc_id, text)`` to files in ``folder``, in the order of ``doc_id``.
 
@@ -84,7 +79,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
             if not part.num_rows:
                 continue
             if out is None:
-                files, name = _opened(path)
+                files, name = opened(path)
                 files.create_dir(name.rpartition("/")[0], recursive=True)
                 out = files.open_output_stream(name)
             ids, starts = encode(part["text"], end_id)
@@ -113,7 +108,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1)
 
 def _read_file(path: str, seed: int | None) -> Iterator[tuple[int, int, np.ndarray]]:
     """``(place in the file, document id, token ids)`` of all records, or in an order drawn by ``seed``."""
-    files, name = _opened(path)
+    files, name = opened(path)
     with files.open_input_file(f"{name}.index") as side:
         index = np.frombuffer(side.read(), dtype=INDEX)
     offsets = index["offset"].astype(np.int64)
@@ -144,7 +139,7 @@ def read_records(spark: SparkSession, files: DataFrame, with_ids: bool = False,
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, start in zip(batch["path"].to_pylist(), batch["start"].to_pylist(), strict=True):
-                files, name = _opened(path)
+                files, name = opened(path)
                 with files.open_input_file(f"{name}.index") as side:
                     counts = np.frombuffer(side.read(), dtype=INDEX)["n_tokens"].astype(np.int64)
                 begins = start + np.cumsum(counts) - counts
