@@ -194,7 +194,9 @@ def near_words(words: DataFrame) -> DataFrame:
     tasks = 1 + filters.n_words // WORDS_PER_TASK
     known = words.select("word", "n").repartition(tasks, "word").mapInArrow(edits, "word string, n long, near string")
     pairs = known.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
-    return pairs.select("word", "n", "near", "near_n").union(pairs.select("near", "near_n", "word", "n"))
+    names = ["word", "n", "near", "near_n"]
+    ways = [F.struct(*[F.col(c).alias(n) for c, n in zip(order, names, strict=True)]) for order in (names, names[2:] + names[:2])]
+    return pairs.select(F.inline(F.array(*ways)))
 
 
 # Groups

@@ -36,6 +36,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Write ``df`` to the shared folder in buckets of equal ``keys`` and return the copy.
+
+    Joins and groupings on the keys then read it where it lies: only the other side moves.
+    """
+    spark = df.sparkSession
+    name, buckets = f"by_key_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    rows.option("path", os.path.join(checkpoint_root(spark), name)).saveAsTable(name)
+    return spark.table(name)
+
+
 class LoopState:
     """The state of a loop, written as a table after each step.
 
