@@ -1,6 +1,7 @@
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -30,3 +31,17 @@ def data_dir():
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+
+@pytest.fixture()
+def reference(data_dir):
+    """Rows of a reference query over the smallest sample feed."""
+
+    def rows(sql):
+        con, folder = duckdb.connect(), os.path.join(data_dir, "sf0.001")
+        con.execute("SET TimeZone = 'UTC'")
+        for file in os.listdir(folder):
+            con.execute(f"CREATE VIEW {file.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{folder}/{file}')")
+        return con.sql(sql).fetchall()
+
+    return rows

@@ -149,7 +149,8 @@ SELECT s.stop_id, s.stop_name,
 FROM snodes s LEFT JOIN calls c ON c.stop_id = s.stop_id
 WHERE s.stop_lat IS NULL OR s.stop_lon IS NULL OR (s.stop_lat = 0 AND s.stop_lon = 0)"""
 
-_ACTIVE = f"""
+# The dates on which each service runs.
+ACTIVE_SERVICE_CTES = f"""
 weekly AS (
   SELECT service_id, CAST(d AS DATE) AS service_date
   FROM (SELECT *, {compact_date_sql('start_date')} AS s, {compact_date_sql('end_date')} AS e FROM calendar) c,
@@ -166,9 +167,9 @@ active AS (
   FROM weekly w FULL OUTER JOIN ex x ON w.service_id = x.service_id AND w.service_date = x.service_date
   WHERE (w.service_id IS NOT NULL OR coalesce(x.added_ex, false)) AND NOT coalesce(x.removed, false))"""
 
-ACTIVE_SERVICE_DATES_SQL = f"WITH {_ACTIVE} SELECT * FROM active"
+ACTIVE_SERVICE_DATES_SQL = f"WITH {ACTIVE_SERVICE_CTES} SELECT * FROM active"
 
-TRIPS_PER_SERVICE_DATE_SQL = f"""WITH {_ACTIVE},
+TRIPS_PER_SERVICE_DATE_SQL = f"""WITH {ACTIVE_SERVICE_CTES},
 tc AS (SELECT DISTINCT t.service_id, t.trip_id, t.trip_id IN (SELECT trip_id FROM stop_times) AS has_calls FROM trips t)
 SELECT a.service_date, count(DISTINCT a.service_id) AS services, count(DISTINCT tc.trip_id) AS trips,
        count(DISTINCT tc.trip_id) FILTER (WHERE tc.has_calls) AS trips_with_calls
@@ -214,7 +215,7 @@ NULL_PROFILE_SQL = "WITH p AS (" + "\nUNION ALL\n".join(
 HIGH_MISSING_COLUMNS_SQL = f"""WITH q AS ({NULL_PROFILE_SQL})
 SELECT table_name, column_name, missing_pct FROM q WHERE missing_pct > 10"""
 
-PEAK_TRIPS_IN_SERVICE_SQL = f"""WITH {CURRENT_CTE}, s AS ({_TRIP_SUMMARIES}), {_ACTIVE},
+PEAK_TRIPS_IN_SERVICE_SQL = f"""WITH {CURRENT_CTE}, s AS ({_TRIP_SUMMARIES}), {ACTIVE_SERVICE_CTES},
 r AS (
   SELECT DISTINCT a.service_date, t.route_id, s.trip_id, s.first_departure_sec AS b, s.last_arrival_sec AS e
   FROM s JOIN trips t ON t.trip_id = s.trip_id JOIN active a ON a.service_id = t.service_id WHERE s.run_sec > 0),
