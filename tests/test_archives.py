@@ -1,12 +1,13 @@
 import io
 import os
+import tracemalloc
 import zipfile
 
 from pyspark.sql import functions as F
 
 from transit_spark.plans import feed
 from transit_spark.sources import archives as ar
-from transit_spark.sources.feed_csv import parse_rows
+from transit_spark.sources.feed_csv import member_rows, parse_rows
 
 
 def _zip(members):
@@ -39,6 +40,26 @@ def test_parse_rows_rules():
     assert list(rows) == [["1", 'x,"y"'], ["2", ""]]
 
 
+def test_only_line_feeds_end_a_line():
+    header, rows = parse_rows(b'a,b\r\n1\r2,"x\r\ny\rz"\n3,\r\r\n\r4,5\r')
+    assert header == ["a", "b"]
+    assert list(rows) == [["1\r2", "x\r\ny\rz"], ["3", "\r"], ["\r4", "5\r"]]
+
+
+def test_large_members_are_parsed_while_they_are_unpacked():
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z, z.open("stop_times.txt", "w") as member:
+        for _ in range(60):
+            member.write(b"T1,08:00:00,08:00:00,S1,1\n" * 40_000)
+    z = zipfile.ZipFile(buf)
+    tracemalloc.start()
+    _, rows = member_rows(z, "stop_times.txt")
+    assert sum(len(r) for r in rows) == 5 * (60 * 40_000 - 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert z.getinfo("stop_times.txt").file_size > 60_000_000 and peak < 4_000_000
+
+
 def test_members_and_cells(spark):
     a = _archives(spark)
     m = sorted((r.archive, r.member, r.status) for r in ar.feed_members(a).collect())

@@ -9,7 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by the session for checkpoints and stored tables."""
+    """Where this application keeps what it needs only while it runs.
+
+    Spark makes a folder of its own for each application in the one that the session names.
+    """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
     if not d:
@@ -21,6 +24,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return d
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder that the session names: all applications find the same tables in it."""
+    return os.path.dirname(checkpoint_root(spark).rstrip("/"))
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """A path as Hadoop sees it, with the file system that holds it."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

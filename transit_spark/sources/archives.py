@@ -29,8 +29,8 @@ from transit_spark.sources.feed_csv import (
     cell_value,
     iso_date,
     is_text_member,
+    member_rows,
     open_archive,
-    parse_rows,
 )
 from transit_spark.sources.tables import TABLE_COLUMNS
 
@@ -88,7 +88,7 @@ def _cells(batches):
                 if not is_text_member(info.filename) or info.file_size == 0:
                     continue
                 try:
-                    header, rows = parse_rows(z.read(info))
+                    header, rows = member_rows(z, info)
                 except UNREADABLE:
                     continue  # clean_members reports it
                 if not header:
@@ -146,7 +146,7 @@ def _clean_archive(path: str, content: bytes, target: str | None):
         if not is_text_member(member) or info.file_size == 0:
             continue
         try:
-            header, lines = parse_rows(z.read(info))
+            header, lines = member_rows(z, info)
         except UNREADABLE:
             yield path, member, None, None, None, None, BAD_MEMBER
             continue
@@ -230,7 +230,7 @@ def _archive_lines(path: str, content: bytes):
         if f"{table}.txt" not in z.NameToInfo:
             continue
         try:
-            header, lines = parse_rows(z.read(f"{table}.txt"))
+            header, lines = member_rows(z, f"{table}.txt")
             places = [header.index(c) if c in header else None for c in columns] if header else []
             for line, fields in enumerate(lines, start=1):
                 yield path, table, line, [cell_value(fields[i]) if i is not None and i < len(fields) else None for i in places], None
@@ -289,7 +289,7 @@ def _summaries(batches):
             for i in infos:
                 if i.filename in core:
                     try:
-                        header, rows = parse_rows(z.read(i))
+                        header, rows = member_rows(z, i)
                         counts[core[i.filename]] = sum(1 for _ in rows) if header else 0
                     except UNREADABLE:
                         counts[core[i.filename]] = None

@@ -15,6 +15,8 @@ import re
 import sys
 import zipfile
 import zlib
+from collections.abc import Iterable, Iterator
+from typing import IO
 
 # Field texts read as missing values (exact match, no trimming).
 MISSING_TOKENS = frozenset(["", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"])
@@ -40,17 +42,44 @@ def is_text_member(name: str) -> bool:
     return name.endswith(".txt") and not name.endswith("/")
 
 
-def decode(data: bytes) -> str:
-    text = data.decode("utf-8", errors="replace")
-    return text[1:] if text.startswith("\ufeff") else text
+#: Stands for a carriage return that ends no line while a member is parsed.  No decoded text holds it.
+LONE_CR = "\udc0d"
 
 
-def parse_rows(data: bytes):
-    """(header, iterator of field lists) of a headed CSV member; a blank line has no fields."""
+def parse_rows(data: bytes | IO[bytes]):
+    """(header, iterator of field lists) of headed CSV text; a blank line has no fields.
+
+    Lines end in LF or CRLF; any other carriage return belongs to its field.
+    """
     csv.field_size_limit(sys.maxsize)
-    reader = csv.reader(io.StringIO(decode(data), newline=""), delimiter=",", quotechar='"', doublequote=True, strict=False)
-    header = next(reader, None)
-    return header, reader
+    data = io.BytesIO(data) if isinstance(data, bytes) else data
+    rows = _rows(io.TextIOWrapper(data, encoding="utf-8-sig", errors="replace", newline="\n"))
+    return next(rows, None), rows
+
+
+def member_rows(archive: zipfile.ZipFile, member: str | zipfile.ZipInfo):
+    """The rows of an archive's member, as ``parse_rows`` gives them.
+
+    The member is unpacked twice, first to verify it and then to parse it, and never held as a whole.
+    """
+    with archive.open(member) as data:
+        while data.read(1 << 20):
+            pass
+    return parse_rows(archive.open(member))
+
+
+def _rows(lines: Iterable[str]) -> Iterator[list[str]]:
+    found = False
+
+    def marked():
+        nonlocal found
+        for line in lines:
+            if "\r" in line and (plain := re.sub("\r(?!\n)", LONE_CR, line)) != line:
+                line, found = plain, True
+            yield line
+
+    for fields in csv.reader(marked(), delimiter=",", quotechar='"', doublequote=True, strict=False):
+        yield [f.replace(LONE_CR, "\r") for f in fields] if found else fields
 
 
 def cell_value(text: str | None) -> str | None:
