@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,15 +45,18 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def stored_by_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Write ``df`` to the shared folder in buckets of equal ``keys`` and return the copy.
+def stored_by_key(df: DataFrame, *keys: str, order: tuple[str, ...] = (), path: str | None = None) -> DataFrame:
+    """Write ``df`` in buckets of equal ``keys``, replacing an earlier copy at ``path``, and return the copy.
 
-    Joins and groupings on the keys then read it where it lies: only the other side moves.
+    Joins, groupings and windows on the keys then read it where it lies: only other tables
+    move.  Rows are sorted by ``order`` within a bucket.  Without a path the copy is one for
+    this application alone.
     """
     spark = df.sparkSession
-    name, buckets = f"by_key_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
-    rows.option("path", os.path.join(checkpoint_root(spark), name)).saveAsTable(name)
+    path = path or os.path.join(checkpoint_root(spark), f"by-key-{uuid.uuid4().hex}")
+    name, buckets = f"by_key_{sha256(path.encode()).hexdigest()[:24]}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartition(buckets, *keys).write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*(order or keys))
+    rows.option("path", path).saveAsTable(name)
     return spark.table(name)
 
 
