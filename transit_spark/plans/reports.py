@@ -13,7 +13,7 @@ from transit_spark.operators.segments import timed_stop_times
 from transit_spark.operators.timetable import current_timetable, interpolate_times
 from transit_spark.plans.network import current_feed_segments
 from transit_spark.plans.storage import feed_key, store_path, write_table
-from transit_spark.sources.tables import TIMETABLE_TABLES, read_table, read_tables
+from transit_spark.sources.tables import counting_session, TIMETABLE_TABLES, read_table, read_tables
 
 
 # What the reports need of a call, and what tells its latest version.
@@ -25,7 +25,8 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return q.null_profile(read_tables(spark, folder, TIMETABLE_TABLES))
+    """Missing values in every column of the stored tables, counted from file footers alone."""
+    return q.null_profile(read_tables(counting_session(spark), folder, TIMETABLE_TABLES))
 
 
 def high_missing_columns(spark: SparkSession, folder: str) -> DataFrame:

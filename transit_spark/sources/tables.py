@@ -69,6 +69,18 @@ def read_tables(spark: SparkSession, folder: str, names=TIMETABLE_TABLES) -> dic
     return out
 
 
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A session in which counts over Parquet tables are answered from the files' footers.
+
+    The settings are the new session's own; the given one stays as it is.
+    """
+    session = spark.newSession()
+    sources = session.conf.get("spark.sql.sources.useV1SourceList").split(",")
+    session.conf.set("spark.sql.sources.useV1SourceList", ",".join(s for s in sources if s.strip() != "parquet"))
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    return session
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     place, files = hadoop_path(spark, path)
     return files.exists(place)
