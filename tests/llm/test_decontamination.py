@@ -48,7 +48,7 @@ def test_finds_exactly_the_items_within_the_budget(spark):
     for doc_id, text, _ in docs:
         for item_id, item in items:
             item = dc.plain(item)
-            if len(item) >= dc.LEAST_CHARS and (n := brute_nearest(item, dc.plain(text))) <= dc.edit_budget(item):
+            if item and (n := brute_nearest(item, dc.plain(text))) <= dc.edit_budget(item):
                 wanted[doc_id, item_id] = n
     assert got == wanted and len(wanted) > 30
     kept = [r.doc_id for r in dc.without_benchmark(table, bench).collect()]
@@ -68,3 +68,15 @@ def test_empty_tables(spark):
     assert dc.benchmark_matches(docs, none).count() == 0
     assert dc.without_benchmark(docs, none).count() == 1
     assert dc.benchmark_matches(docs.where("false"), none).count() == 0
+
+
+def test_short_items_are_found_as_whole_words_only(spark):
+    items = [(1, "What is 7 + 5?"), (2, "cat"), (3, " \n"), (4, "Name the capital of France.")]
+    docs = [
+        (1, "Asked: what is\n7 + 5? Twelve."), (2, "what is 7 + 52?"), (3, "concatenate"), (4, "a cat."), (5, "CAT"), (6, "cats cat"),
+        (7, "what is 17 + 5?"), (8, "name the capital of france."), (9, "name the capitol of france."),
+    ]
+    table, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.distance) for r in dc.benchmark_matches(table, bench).collect()}
+    assert got == {(1, 1, 0), (4, 2, 0), (5, 2, 0), (6, 2, 0), (8, 4, 0)}
+    assert sorted(r.doc_id for r in dc.without_benchmark(table, bench).collect()) == [2, 3, 7, 9]

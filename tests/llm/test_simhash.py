@@ -85,3 +85,13 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_groups(docs).count() == 0
     assert simhash.keep_first_copies(docs).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(8)
+    one, other, alone = (" ".join(rng.choices("abcdefghijklmnop", k=60)) for _ in range(3))
+    rows = [(7, one, "a"), (7, one, "a"), (7, other, "b"), (None, one, "c"), (None, alone, "d"), (None, alone, "d"), (9, other, "e"), (3, None, "f"), (None, "", "g")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string").repartition(3)
+    got = sorted(map(tuple, simhash.keep_first_copies(docs).collect()), key=str)
+    assert got == sorted([(7, one, "a"), (7, other, "b"), (None, alone, "d"), (3, None, "f")], key=str)
+    assert simhash.keep_first_copies(docs).dtypes == docs.dtypes

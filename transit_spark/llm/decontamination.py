@@ -16,7 +16,7 @@ from transit_spark.llm.words import text_chunks
 
 #: Edits allowed for each character of an item.
 EDIT_SHARE = 0.06
-#: Items with fewer characters occur by chance and are not searched.
+#: Items with fewer characters must occur unchanged, as whole words: with edits they would be found by chance.
 LEAST_CHARS = 40
 #: Items whose text adds up to about this are searched together.
 BLOCK_CHARS = 16 << 20
@@ -30,7 +30,12 @@ def plain(text: str | None) -> str:
 
 
 def edit_budget(item: str, share: float = EDIT_SHARE) -> int:
-    return int(len(item) * share)
+    return int(len(item) * share) if len(item) >= LEAST_CHARS else 0
+
+
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether neither a letter nor a digit touches this part of a text."""
+    return not (text[start - 1 : start].isalnum() or text[end : end + 1].isalnum())
 
 
 def pieces(item: str, budget: int) -> list[tuple[int, str]]:
@@ -99,6 +104,10 @@ class ItemSearch:
                 if slot in seen:
                     continue
                 seen.add(slot)
+                if len(item) < LEAST_CHARS:
+                    if stands_alone(text, start, last + 1):
+                        best.setdefault(n, (0, start, last + 1))
+                    continue
                 pattern = self.patterns.get(n) or self.patterns.setdefault(n, Pattern(item))
                 low = max(0, start - 2 * budget)
                 edits, end = pattern.nearest(text[low : start + len(item) + 2 * budget])
@@ -125,23 +134,24 @@ def _search(docs: DataFrame, items: list[tuple[int, str]], share: float) -> Data
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The items that are long enough to search for, in blocks of bounded size."""
+    """The items that have a text, in blocks of bounded size."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
     blocks = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // BLOCK_CHARS
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     for n in range(blocks):
         some = [(r.item_id, plain(r.text)) for r in items.where(block == n).orderBy("item_id", "text").collect()]
-        yield [x for x in some if len(x[1]) >= LEAST_CHARS]
+        yield [x for x in some if x[1]]
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, share: float = EDIT_SHARE) -> DataFrame:
     """Which of ``docs (doc_id, text)`` contain which items of ``benchmark (item_id, text)``.
 
     Case and the width of white space don't count.  An item is found if some part of a text
-    is within ``share`` edits a character of it.  Returns one row for each such pair:
+    is within ``share`` edits a character of it; one of fewer than ``LEAST_CHARS`` characters only
+    if it occurs unchanged, between other characters than letters and digits.  Returns one row for each such pair:
     ``doc_id``, ``item_id``, ``distance`` (edits to the nearest part) and ``first_word`` and
     ``last_word``, its place by the number of words before.  A document without a match has
-    no row.  NULL and short items are skipped; a repeated document or item gives its rows again.
+    no row.  NULL and blank items are skipped; a repeated document or item gives its rows again.
 
     Items are searched in blocks of bounded size, each in one pass over all documents.
     """

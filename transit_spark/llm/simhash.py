@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from transit_spark.llm.words import text_chunks
 from transit_spark.operators.components import connected_components
-from transit_spark.operators.lineage import checkpointed
+from transit_spark.operators.lineage import LoopState, checkpointed
 
 BITS = 64
 #: Children of an index node.
@@ -251,10 +251,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
 
 def keep_first_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """The documents without near duplicates, and of each group the one with the least ``doc_id``.
+    """Exactly one row of each group of near duplicates, with all its columns.
 
-    If rows repeat a ``doc_id``, all rows of the kept id stay.
+    It is one with the least ``doc_id``; rows without an id take part and stay only where no row
+    of their group has one.  The rows are stored with a number each, so that equal ones can
+    be told apart.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    rows = LoopState(docs.sparkSession).put(rows)
+    texts = rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text"))
+    groups = near_duplicate_groups(texts, shingle_words, max_distance).select(F.col("doc_id").alias("row"), "component_id")
+    doc_id = F.col("document.doc_id")
+    first = F.min(F.struct(doc_id.isNull(), doc_id, "row")).alias("first")
+    kept = rows.join(groups, "row").groupBy("component_id").agg(first).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")
