@@ -100,3 +100,16 @@ FROM cur"""
 INGEST_DISTINCT_STOP_TIMES_SQL = f"WITH {TIMED_CTE} SELECT DISTINCT * FROM timed"
 
 CURRENT_SEGMENTS_SQL = f"WITH {CURRENT_SEGMENTS_CTES} SELECT * FROM segments"
+
+# Every version of each call; states of one moment are ranked as versions of a call are.
+TIMETABLE_HISTORY_SQL = """WITH states AS (
+  SELECT trip_id, stop_sequence, loaded_at, arrival_time, departure_time, stop_id FROM stop_times
+  QUALIFY row_number() OVER (PARTITION BY trip_id, stop_sequence, loaded_at ORDER BY arrival_time DESC NULLS LAST,
+    departure_time DESC NULLS LAST, stop_id DESC NULLS LAST) = 1),
+changes AS (
+  SELECT * FROM states WINDOW landings AS (PARTITION BY trip_id, stop_sequence ORDER BY loaded_at)
+  QUALIFY row_number() OVER landings = 1 OR arrival_time IS DISTINCT FROM lag(arrival_time) OVER landings
+    OR departure_time IS DISTINCT FROM lag(departure_time) OVER landings OR stop_id IS DISTINCT FROM lag(stop_id) OVER landings)
+SELECT trip_id, stop_sequence, CAST(row_number() OVER landings AS INTEGER) AS version, arrival_time, departure_time, stop_id,
+       loaded_at AS valid_from, lead(loaded_at) OVER landings AS valid_to
+FROM changes WINDOW landings AS (PARTITION BY trip_id, stop_sequence ORDER BY loaded_at)"""
