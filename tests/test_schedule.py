@@ -72,3 +72,18 @@ def test_active_service_dates_exceptions(spark):
         ("WK", "2026-01-09", False),
         ("WK", "2026-01-10", True),
     ]
+
+
+def test_patterns_that_only_leave_out_stops_lie_within_the_main_one(spark):
+    trips = {1: "ABCAD", 2: "ABCAD", 3: "AAD", 4: "ACBD", 5: "AD", 6: "ADA", 7: "AD"}
+    calls = [(str(t), 10 * n, stop) for t, stops in trips.items() for n, stop in enumerate(stops)]
+    calls += [("1", 5, None), ("8", 1, None)]
+    current = spark.createDataFrame(calls, "trip_id string, stop_sequence int, stop_id string").repartition(3)
+    # Trip 7 runs on another route too, and trip 1 was sent twice.
+    lines = [(str(t), "R", None) for t in [*trips, 1, 8] if t != 5] + [("7", "S", 1), ("5", "S", 1)]
+    rows = sch.trip_patterns(current, spark.createDataFrame(lines, "trip_id string, route_id string, direction_id int")).collect()
+    got = {(r.route_id, r.pattern_rank): ("".join(r.stops), r.trips, r.within_main) for r in rows}
+    assert got == {
+        ("R", 1): ("ABCAD", 2, True), ("R", 2): ("AAD", 1, True), ("R", 3): ("ACBD", 1, False), ("R", 4): ("AD", 1, True),
+        ("R", 5): ("ADA", 1, False), ("S", 1): ("AD", 2, True),
+    }

@@ -47,6 +47,23 @@ def route_run_times(summaries: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def trip_patterns(current: DataFrame, trips: DataFrame) -> DataFrame:
+    """The lists of stops that the trips of each route and direction call at, the commonest first.
+
+    ``within_main`` tells whether a pattern only leaves out stops of the commonest one.  Trips are
+    counted for each distinct list before anything is ranked.
+    """
+    calls = current.where(F.col("stop_id").isNotNull()).groupBy("trip_id")
+    listed = calls.agg(F.array_sort(F.collect_list(F.struct("stop_sequence", "stop_id"))).getField("stop_id").alias("stops"))
+    lines = trips.select("trip_id", "route_id", "direction_id").distinct()
+    patterns = listed.join(lines, "trip_id").groupBy("route_id", "direction_id", "stops").agg(F.count(F.lit(1)).alias("trips"))
+    rank = Window.partitionBy("route_id", "direction_id").orderBy(F.desc("trips"), "stops")
+    patterns = patterns.withColumns({"pattern_rank": F.row_number().over(rank), "main": F.first("stops").over(rank)})
+    # Walk along the main pattern and count how many stops were met in their order.
+    met = F.aggregate("main", F.lit(0), lambda n, stop: n + F.coalesce((F.get("stops", n) == stop).cast("int"), F.lit(0)))
+    return patterns.select("route_id", "direction_id", "pattern_rank", "stops", "trips", (met == F.size("stops")).alias("within_main"))
+
+
 def stop_hourly_departures(current: DataFrame) -> DataFrame:
     """Departures per stop and service-day hour (hours may pass 23 or go negative)."""
     d = current.where(F.col("stop_id").isNotNull() & F.col("departure_time_sec").isNotNull())

@@ -106,6 +106,11 @@ def route_run_times(spark: SparkSession, folder: str) -> DataFrame:
     return sch.route_run_times(trip_summaries(spark, folder), read_table(spark, folder, "trips"))
 
 
+def trip_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Which stop patterns each route really runs."""
+    return sch.trip_patterns(_current(spark, folder), read_table(spark, folder, "trips"))
+
+
 def stop_hourly_departures(spark: SparkSession, folder: str) -> DataFrame:
     return sch.stop_hourly_departures(_current(spark, folder))
 

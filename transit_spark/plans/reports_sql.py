@@ -93,6 +93,26 @@ SELECT t.route_id, t.direction_id, count(DISTINCT s.trip_id) AS trips, min(s.run
 FROM s JOIN (SELECT DISTINCT trip_id, route_id, direction_id FROM trips) t ON s.trip_id = t.trip_id
 GROUP BY t.route_id, t.direction_id"""
 
+# A pattern lies within the main one if it matches that with any stops in between.
+TRIP_PATTERNS_SQL = f"""WITH RECURSIVE {CURRENT_CTE},
+s AS (SELECT trip_id, list(stop_id ORDER BY stop_sequence) AS stops FROM cur WHERE stop_id IS NOT NULL GROUP BY trip_id),
+p AS (
+  SELECT t.route_id, t.direction_id, s.stops, count(*) AS trips
+  FROM s JOIN (SELECT DISTINCT trip_id, route_id, direction_id FROM trips) t ON t.trip_id = s.trip_id GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER w AS pattern_rank, first_value(stops) OVER w AS main
+  FROM p WINDOW w AS (PARTITION BY route_id, direction_id ORDER BY trips DESC, stops)),
+walk(route_id, direction_id, pattern_rank, stops, rest) AS (
+  SELECT route_id, direction_id, pattern_rank, stops, main FROM r
+  UNION ALL
+  SELECT route_id, direction_id, pattern_rank, CASE WHEN stops[1] = rest[1] THEN stops[2:] ELSE stops END, rest[2:]
+  FROM walk WHERE len(stops) > 0 AND len(rest) > 0),
+inside AS (SELECT DISTINCT route_id, direction_id, pattern_rank FROM walk WHERE len(stops) = 0)
+SELECT r.route_id, r.direction_id, CAST(r.pattern_rank AS INTEGER) AS pattern_rank, r.stops, r.trips,
+       i.pattern_rank IS NOT NULL AS within_main
+FROM r LEFT JOIN inside i ON i.route_id IS NOT DISTINCT FROM r.route_id AND i.direction_id IS NOT DISTINCT FROM r.direction_id
+  AND i.pattern_rank = r.pattern_rank"""
+
 STOP_HOURLY_DEPARTURES_SQL = f"""WITH {CURRENT_CTE}
 SELECT stop_id, CAST(floor(departure_time_sec / 3600) AS INTEGER) AS hour, count(*) AS departures,
        count(DISTINCT trip_id) AS trips
