@@ -33,3 +33,18 @@ lab(id, node, arrives, departs) USING KEY (id, node) AS (
 SELECT k.request_id, k.origin, k.destination,
        CASE WHEN checked = 'ok' AND l.id IS NULL THEN 'no_path' ELSE checked END AS status, l.arrives - k.departs AS total_seconds
 FROM known k LEFT JOIN lab l ON l.id = k.request_id AND l.node = k.destination"""
+
+# Every departure on every date, compared with every wish at its stop.
+NEXT_DEPARTURES_SQL = f"""WITH {ACTIVE_SERVICE_CTES}, {CURRENT_CTE},
+last_calls AS (SELECT trip_id, max(stop_sequence) AS last_sequence FROM cur GROUP BY trip_id),
+wishes AS (
+  SELECT DISTINCT request_id, origin, epoch({compact_date_sql('travel_date')})::BIGINT + {seconds_sql('depart_after')} AS departs
+  FROM departure_requests),
+found AS (
+  SELECT w.request_id, t.route_id, t.direction_id, c.trip_id,
+         epoch(a.service_date)::BIGINT + c.departure_time_sec - w.departs AS wait_sec
+  FROM wishes w JOIN cur c ON c.stop_id = w.origin JOIN last_calls l ON l.trip_id = c.trip_id AND c.stop_sequence < l.last_sequence
+  JOIN trips t ON t.trip_id = c.trip_id JOIN active a ON a.service_id = t.service_id
+  WHERE epoch(a.service_date)::BIGINT + c.departure_time_sec - w.departs BETWEEN 0 AND 86400)
+SELECT request_id, route_id, direction_id, min(wait_sec) AS wait_sec, arg_min(trip_id, (wait_sec, trip_id)) AS trip_id
+FROM found GROUP BY request_id, route_id, direction_id"""

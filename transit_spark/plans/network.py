@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from transit_spark.operators import network as net
 from transit_spark.operators import routing as rt
 from transit_spark.operators import segments as seg
+from transit_spark.operators.interchange import suggest_transfers as missing_transfers
 from transit_spark.operators.lineage import checkpointed
-from transit_spark.operators.timetable import current_segments
+from transit_spark.operators.timetable import current_segments, latest_calls
 from transit_spark.plans.storage import feed_key, store_path, write_table
 from transit_spark.sources.tables import read_table, read_tables
 
@@ -113,6 +114,13 @@ def transfer_distances(spark: SparkSession, folder: str) -> DataFrame:
     return net.transfer_distances(transfer_edges(spark, folder), stop_nodes(spark, folder))
 
 
+def suggest_transfers(spark: SparkSession, folder: str) -> DataFrame:
+    """Near stops between which riders could change to another line, but which no transfer rule connects."""
+    calls = latest_calls(read_table(spark, folder, "stop_times", _ST_COLS + ["loaded_at"]))
+    trips, transfers = read_table(spark, folder, "trips", _TRIP_COLS), read_table(spark, folder, "transfers", net.PAIR)
+    return missing_transfers(stop_nodes(spark, folder), calls, trips, transfers)
+
+
 def _requests(spark: SparkSession, folder: str) -> DataFrame:
     return rt.dedupe_requests(read_table(spark, folder, "route_requests"))
 

@@ -113,3 +113,21 @@ changes AS (
 SELECT trip_id, stop_sequence, CAST(row_number() OVER landings AS INTEGER) AS version, arrival_time, departure_time, stop_id,
        loaded_at AS valid_from, lead(loaded_at) OVER landings AS valid_to
 FROM changes WINDOW landings AS (PARTITION BY trip_id, stop_sequence ORDER BY loaded_at)"""
+
+# Every stop compared with all stops at nearly the same latitude.
+SUGGEST_TRANSFERS_SQL = f"""WITH {NETWORK_CTES}, {CURRENT_CTE},
+served AS (
+  SELECT DISTINCT c.stop_id, t.route_id FROM cur c JOIN trips t ON t.trip_id = c.trip_id
+  WHERE c.stop_id IS NOT NULL AND t.route_id IS NOT NULL),
+placed AS (
+  SELECT stop_id, stop_lat AS lat, stop_lon AS lon FROM snodes
+  WHERE stop_lat BETWEEN -90 AND 90 AND stop_lon BETWEEN -180 AND 180 AND (stop_lat <> 0 OR stop_lon <> 0)
+    AND stop_id IN (SELECT stop_id FROM served)),
+near AS (
+  SELECT a.stop_id AS from_stop_id, b.stop_id AS to_stop_id, {haversine_sql('a.lat', 'a.lon', 'b.lat', 'b.lon')} AS distance_m
+  FROM placed a JOIN placed b ON b.lat BETWEEN a.lat - 0.002 AND a.lat + 0.002 AND a.stop_id <> b.stop_id)
+SELECT n.from_stop_id, n.to_stop_id, any_value(n.distance_m) AS distance_m, count(*) AS new_lines
+FROM near n JOIN served s ON s.stop_id = n.to_stop_id
+WHERE n.distance_m <= 200 AND NOT EXISTS (FROM served h WHERE h.stop_id = n.from_stop_id AND h.route_id = s.route_id)
+  AND NOT EXISTS (FROM transfers t WHERE t.from_stop_id = n.from_stop_id AND t.to_stop_id = n.to_stop_id)
+GROUP BY n.from_stop_id, n.to_stop_id"""

@@ -270,3 +270,19 @@ f AS (
 SELECT c.trip_id, c.stop_sequence, c.stop_id, coalesce(c.a, f.t)::DOUBLE AS arrival_sec,
        coalesce(c.d, f.t)::DOUBLE AS departure_sec, f.t IS NOT NULL AS filled
 FROM c LEFT JOIN f ON f.trip_id = c.trip_id AND f.i = c.i"""
+
+# Calls at known stops decide about trips, and these about calls.
+PUBLISH_TIMETABLE_SQL = f"""WITH {CURRENT_CTE}, {ACTIVE_SERVICE_CTES},
+placed AS (SELECT trip_id, stop_id IN (SELECT stop_id FROM stops WHERE stop_id IS NOT NULL) AS known FROM cur),
+sound AS (
+  SELECT trip_id FROM (SELECT DISTINCT * FROM trips) GROUP BY trip_id
+  HAVING count(*) = 1 AND any_value(route_id) IN (SELECT route_id FROM routes WHERE route_id IS NOT NULL)
+     AND any_value(service_id) IN (SELECT service_id FROM active WHERE service_id IS NOT NULL)
+     AND trip_id IN (SELECT trip_id FROM placed WHERE known AND trip_id IS NOT NULL GROUP BY trip_id HAVING count(*) >= 2)),
+pairs AS (SELECT DISTINCT from_stop_id AS a, to_stop_id AS b FROM transfers WHERE from_stop_id IS NOT NULL AND to_stop_id IS NOT NULL)
+SELECT 'stops' AS table_name, count(*) AS candidates, count(*) AS published FROM (SELECT DISTINCT stop_id FROM stops)
+UNION ALL SELECT 'routes', count(*), count(*) FROM routes
+UNION ALL SELECT 'service_dates', count(*), count(*) FROM active
+UNION ALL SELECT 'trips', count(*), (SELECT count(*) FROM sound) FROM (SELECT DISTINCT trip_id FROM trips)
+UNION ALL SELECT 'stop_times', count(*), count(*) FILTER (WHERE known AND trip_id IN (SELECT trip_id FROM sound)) FROM placed
+UNION ALL SELECT 'transfers', count(*), count(*) FILTER (WHERE a IN (SELECT stop_id FROM stops) AND b IN (SELECT stop_id FROM stops)) FROM pairs"""
