@@ -65,13 +65,15 @@ def _extended(front: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def shortest_path_labels(
-    edges: DataFrame, origins: DataFrame, targets: DataFrame | None = None, max_rounds: int = DEFAULT_MAX_ROUNDS
+    edges: DataFrame, origins: DataFrame, targets: DataFrame | None = None, max_rounds: int = DEFAULT_MAX_ROUNDS,
+    farthest: int = NOT_REACHED,
 ) -> DataFrame:
     """Least (cost, hops) from every origin to every reachable node.
 
     ``edges`` has (from_stop_id, to_stop_id, weight); ``origins`` a column ``origin``.
     ``targets (origin, node)`` names the only nodes that matter: nodes farther from an
-    origin than all of its targets then have no label.  Returns (origin, node, cost, hops).
+    origin than all of its targets then have no label.  Without targets, nodes that cost
+    more than ``farthest`` have none.  Returns (origin, node, cost, hops).
     """
     spark = edges.sparkSession
     links = LoopState(spark).put(usable_edges(edges))
@@ -86,7 +88,7 @@ def shortest_path_labels(
     for _ in range(max_rounds):
         front = labels.where("fresh")
         if targets is None:
-            front = front.withColumn("limit", F.lit(NOT_REACHED))
+            front = front.withColumn("limit", F.lit(farthest))
         else:
             front = front.join(_cost_limits(labels), "origin")
         reached = labels.withColumn("fresh", F.lit(False))
@@ -335,13 +337,6 @@ def transfer_counts(answers: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
-def reachable_within(edges: DataFrame, origins: DataFrame, limits=(900, 1800, 3600), **search) -> DataFrame:
-    """Per origin, how many nodes are reachable within each time limit, and at all."""
-    lab = shortest_path_labels(edges, origins, **search)
-    aggs = [F.count(F.when(F.col("cost") <= lim, 1)).alias(f"within_{lim // 60}") for lim in limits]
-    return lab.groupBy("origin").agg(*aggs, F.count(F.lit(1)).alias("reachable"))
-
-
 def detour_ratios(answers: DataFrame, estimates: DataFrame) -> DataFrame:
     """Scheduled time over straight-line estimate for answered journeys."""
     a = answers.where(F.col("status") == "ok").select("request_id", "origin", "destination", "total_seconds")

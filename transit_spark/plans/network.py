@@ -10,6 +10,7 @@ from transit_spark.operators import routing as rt
 from transit_spark.operators import segments as seg
 from transit_spark.operators.interchange import suggest_transfers as missing_transfers
 from transit_spark.operators.lineage import checkpointed
+from transit_spark.operators.reachability import reachable_within
 from transit_spark.operators.timetable import current_segments, latest_calls
 from transit_spark.plans.storage import feed_key, store_path, write_table
 from transit_spark.sources.tables import read_table, read_tables
@@ -189,7 +190,7 @@ def reachable_within_minutes(spark: SparkSession, folder: str) -> DataFrame:
     nodes, edges = network_snapshot(spark, folder)
     origins = _requests(spark, folder).select("origin").distinct()
     known = origins.join(nodes.select(F.col("stop_id").alias("origin")), "origin", "left_semi")
-    return rt.reachable_within(edges, known)
+    return reachable_within(edges, known)
 
 
 def network_components(spark: SparkSession, folder: str) -> DataFrame:
