@@ -44,6 +44,14 @@ def test_most_trips_under_way_at_once(spark):
     assert got == {("1", "R", 4, 2, 150), ("2", "R", 2, 1, 100), ("1", None, 1, 1, 100), ("2", None, 1, 1, 100)}
 
 
+def test_dates_with_the_same_services_share_a_kind(spark):
+    trips = spark.createDataFrame([("T1", "A"), ("T2", "B"), ("T3", "A")], "trip_id string, service_id string")
+    runs = [("A", "1"), ("A", "2"), ("unused", "2"), ("A", "3"), ("B", "3"), ("B", "4"), ("B", "5"), ("A", "5"), ("unused", "6")]
+    active = spark.createDataFrame(runs, "service_id string, service_date string")
+    got = {tuple(r) for r in cal.date_kinds(active, trips).collect()}
+    assert got == {("1", "1"), ("2", "1"), ("3", "3"), ("4", "4"), ("5", "3")}
+
+
 def test_trips_count_once_a_date(spark):
     trips = spark.createDataFrame([("T1", "A"), ("T1", "B"), ("T1", "A"), ("T2", "B"), (None, "A")], "trip_id string, service_id string")
     active = spark.createDataFrame([("A", "1"), ("B", "1"), ("B", "2"), ("C", "3")], "service_id string, service_date string")
