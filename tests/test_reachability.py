@@ -3,6 +3,8 @@ import random
 import pytest
 
 from transit_spark.operators.reachability import reachable_within
+from transit_spark.operators.routing import usable_edges
+from transit_spark.operators.shortcuts import network_links, ways_around_hubs, ways_of_hubs
 
 
 def least_times(edges, origin):
@@ -25,3 +27,15 @@ def test_counts_match_a_plain_search(spark, n_edges):
     got = {r.origin: tuple(r)[1:] for r in reachable_within(network, origins).collect()}
     times = {s: least_times(edges, s).values() for s in stops}
     assert got == {s: (*[sum(t <= limit for t in found) for limit in (900, 1800, 3600)], len(found)) for s, found in times.items()}
+
+
+def test_stops_reached_over_the_hub_are_not_searched_for_each_origin(spark):
+    stops = [f"S{i:02}" for i in range(20)]
+    edges = [(*pair, 400) for s in stops for pair in (("HUB", s), (s, "HUB"))] + [("S00", "S01", 500), ("S00", "S02", 900)]
+    network = spark.createDataFrame(edges, "from_stop_id string, to_stop_id string, weight long")
+    links = network_links(usable_edges(network), with_paths=False)
+    origins = spark.createDataFrame([(s,) for s in stops], "origin string")
+    found = ways_around_hubs(origins, links, ways_of_hubs(links, 9), 3600, 9).where("origin != node")
+    assert [(r.origin, r.node, r.cost) for r in found.collect()] == [("S00", "S01", 500)]
+    got = {r.origin: (r.within_10, r.within_15, r.reachable) for r in reachable_within(network, origins, (600, 900)).collect()}
+    assert got == {s: (3 if s == "S00" else 2, 21, 21) for s in stops}
