@@ -138,3 +138,11 @@ def test_untimed_calls_between_timed_ones_get_times(spark):
         ("N", 1): (0, 0, False), ("N", 2): (5, 5, True), ("N", 3): (10, 10, False),
         ("S", 1): (None, None, False), ("S", 2): (7, 7, False), ("S", 3): (None, None, False),
     }
+
+
+def test_fastest_rides_are_found_without_sorting_all_rides(spark):
+    rides = [("A", "B", None, "R1"), ("A", "B", 90, "R3"), ("A", "B", 90, "R2"), ("A", "B", 95, "R0"), ("B", "C", None, "R5"), ("B", "C", None, "R4")]
+    edges = net.travel_edges(spark.createDataFrame(rides, "from_stop_id string, to_stop_id string, duration_sec bigint, route_id string"))
+    assert {tuple(row) for row in edges.collect()} == {("A", "B", 90, "R2", 4), ("B", "C", None, "R4", 2)}
+    first = [line for line in edges._jdf.queryExecution().executedPlan().toString().splitlines() if "Aggregate" in line][-1]
+    assert "HashAggregate" in first
