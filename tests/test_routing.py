@@ -133,3 +133,20 @@ def test_hub_missing_from_nodes_gives_nothing(spark):
     assert rt.hops_from(e, "CTRL", n).count() == 0
     assert rt.hub_travel_times(e, "CTRL", n).count() == 0
     assert {r.stop_id: r.hops for r in rt.hops_from(e, "A", n).collect()} == {"A": 0, "B": 1}
+
+
+def test_search_from_a_busy_stop_does_not_return_to_it(spark, monkeypatch):
+    # Every return would lead to all neighbours again: their number squared.
+    neighbours = [f"{i:02}" for i in range(60)]
+    links = [link for stop in neighbours for link in (("hub", stop, 5), (stop, "hub", 5))]
+    edges = spark.createDataFrame(links, "from_stop_id string, to_stop_id string, weight bigint")
+    compared, least = [], rt._least_labels
+
+    def counted(labels):
+        compared.append(labels.count())
+        return least(labels)
+
+    monkeypatch.setattr(rt, "_least_labels", counted)
+    times = {tuple(row) for row in rt.travel_times_from(edges, "hub").collect()}
+    assert times == {("hub", 0), *[(stop, 5) for stop in neighbours]}
+    assert max(compared) < 10 * len(neighbours)

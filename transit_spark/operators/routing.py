@@ -54,9 +54,13 @@ def _cost_limits(labels: DataFrame) -> DataFrame:
 
 
 def _extended(front: DataFrame, links: DataFrame) -> DataFrame:
-    """Labels one edge further than ``front``, within the cost limit of their origin."""
+    """Labels one edge further than ``front``, within the cost limit of their origin.
+
+    None returns to its origin: from a busy stop, each such return would reach all its neighbours again.
+    """
     cost = F.col("cost") + F.col("w")
-    return front.join(links, F.col("node") == F.col("src")).where(cost <= F.col("limit")).select(
+    onward = front.join(links, F.col("node") == F.col("src")).where((cost <= F.col("limit")) & (F.col("dst") != F.col("origin")))
+    return onward.select(
         "origin", F.col("dst").alias("node"), cost.alias("cost"), (F.col("hops") + 1).alias("hops"),
         F.lit(True).alias("fresh"), F.lit(False).alias("wanted"), "limit",
     )
